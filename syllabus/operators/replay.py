@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syllabus.functions.text import matching_ids, trim_term
-from syllabus.operators.scan import fill_forward
+from syllabus.operators.scan import CHUNK_ROWS, fill_forward
 from syllabus.schema import SEARCH, SELECT_ASSIGNMENT, SELECT_COURSE
 
 REPLAY_COLUMNS = ["session_id", "seq", "course_pos", "course_id", "term",
@@ -137,14 +137,16 @@ def _fold_selection(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def replay_selection(catalog: DataFrame, actions: DataFrame,
                      initial_state: DataFrame | None = None,
-                     keep_actions: bool = False) -> DataFrame:
+                     keep_actions: bool = False,
+                     chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """State after every action: course, term, selected and visible id, status.
 
     ``actions`` must hold one row per ``(session_id, seq)`` with ``action`` and
     ``arg``.  ``initial_state`` (``session_id, course_pos, term, selected_id``)
     gives the state before a session's first given action; sessions without
     one start fresh.  With ``keep_actions`` the action and its argument are
-    kept next to the state they led to.
+    kept next to the state they led to.  ``chunk_rows`` is the chunk size of
+    the ordered scans (see :mod:`syllabus.operators.scan`).
     """
     first_pos = catalog.select(F.min("course_pos")).scalar()
     first_sel = catalog.select(
@@ -170,7 +172,8 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
         F.when(_is(SELECT_COURSE), F.struct(F.col("click_pos").alias("v"))).alias("_course_ev"),
         F.when(_is(SELECT_COURSE), F.struct(F.lit("").alias("v")))
         .when(_is(SEARCH), F.struct(trim_term(F.col("arg")).alias("v"))).alias("_term_ev"))
-    filled = fill_forward(events, ["session_id"], "seq", ["_course_ev", "_term_ev"])
+    filled = fill_forward(events, ["session_id"], "seq", ["_course_ev", "_term_ev"],
+                          chunk_rows=chunk_rows)
     has_init = F.coalesce(F.col("_has_init"), F.lit(False))
     state = filled.select(
         "session_id", "seq", "action", "arg",
@@ -199,7 +202,7 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
         anchor_ev.alias("_anchor_ev"),
         F.when(_is(SEARCH) & (n > 0), ids).alias("search_ids"))
 
-    anchored = fill_forward(state, ["session_id"], "seq", ["_anchor_ev"])
+    anchored = fill_forward(state, ["session_id"], "seq", ["_anchor_ev"], chunk_rows=chunk_rows)
     fold_in = anchored.select(
         "session_id", "seq", "action", "arg", "course_pos", "course_id", "term", "n_matches", "search_ids",
         F.coalesce(F.col("_anchor_ev_filled.s"), F.lit(_START)).alias("anchor_seq"),

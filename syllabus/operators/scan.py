@@ -1,20 +1,23 @@
-"""Ordered carry-forward that stays balanced when one key holds most rows.
+"""Ordered scans per key that stay balanced when one key holds most rows.
 
 ``last(x, ignorenulls=True)`` over ``Window.partitionBy(key).orderBy(order)`` puts
 every row of a key into one task.  Browsing logs are skewed (one kiosk session
-can hold a large share of all rows), so :func:`fill_forward` computes the same
-result as a two-level prefix scan:
-
-1. range-partition rows by ``(key, order)``: each partition ("chunk") is a
-   contiguous, bounded slice of the global order, and a hot key spans many
-   chunks;
-2. carry forward inside each ``(key, chunk)`` with a window;
-3. reduce every ``(key, chunk)`` to its last non-NULL value (a small table, at
-   most one row per chunk for a hot key) and carry those forward across chunks;
-4. join the carried-in value back and take the local value when present.
-
-Values that are "set, but to NULL" must be wrapped in a struct by the caller,
-so that only a missing event is NULL.
+can hold a large share of all rows), so the scans here run in two levels:
+
+1. every key is cut into chunks of consecutive ``order`` values.  A key with at
+   most ``chunk_rows`` rows is one chunk; a larger key is cut into ranges of
+   ``order`` of equal width, about ``chunk_rows`` rows each when ``order`` is
+   spread evenly.  The chunk number is a function of the row and of per-key
+   counts, so every branch of a plan, and every recomputation after a lost
+   executor, assigns the same chunks;
+2. the scan runs inside each ``(key, chunk)`` with a window;
+3. each ``(key, chunk)`` is reduced to one summary row, the summaries are
+   scanned across chunks (a hot key has few summary rows), and the carried
+   value is joined back.
+
+Only keys above ``chunk_rows`` need a width; there are at most
+``rows / chunk_rows`` of them, so that table has a proven size bound and is
+broadcast.
 """
 
 from __future__ import annotations
@@ -24,27 +27,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Default target number of rows per chunk of one key.
+CHUNK_ROWS = 1_000_000
+
+
+def with_chunks(df: DataFrame, keys: Sequence[str], order: str,
+                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds ``_chunk``: the number of the ``order`` range a row falls in.
+
+    ``order`` must be an integral column.  Chunks are numbered in ``order``
+    order within each key.
+    """
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    big = stats.filter(F.col("_n") > F.lit(chunk_rows)).select(
+        *keys, "_lo",
+        F.greatest(F.lit(1).cast("decimal(38,0)"), F.ceil(
+            (F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1)
+            / F.ceil(F.col("_n") / F.lit(chunk_rows)))).alias("_width"))
+    joined = df.join(F.broadcast(big), list(keys), "left")
+    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+        F.floor((F.col(order).cast("decimal(38,0)") - F.col("_lo")) / F.col("_width")))
+    return joined.select(*[F.col(c) for c in df.columns], chunk.cast("bigint").alias("_chunk"))
+
 
 def fill_forward(df: DataFrame, keys: Sequence[str], order: str,
-                 columns: Sequence[str], chunks: int | None = None,
+                 columns: Sequence[str], chunk_rows: int = CHUNK_ROWS,
                  suffix: str = "_filled") -> DataFrame:
     """Adds ``<column><suffix>``: the last non-NULL value at or before each row.
 
     "Before" means same ``keys`` and smaller ``order``; ``(keys, order)`` must be
-    unique.  ``chunks`` is the number of range partitions (default: the
-    session's shuffle partition count).
+    unique.  Values that are "set, but to NULL" must be wrapped in a struct by
+    the caller, so that only a missing event is NULL.
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *keys, order)
-              .withColumn("_chunk", F.spark_partition_id()))
-
+    chunked = with_chunks(df, keys, order, chunk_rows)
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select(
+    local = chunked.select(
         "*", *[F.last(c, ignorenulls=True).over(local_w).alias(f"_local_{c}") for c in columns])
 
-    ends = ranged.groupBy(*keys, "_chunk").agg(*[
+    ends = chunked.groupBy(*keys, "_chunk").agg(*[
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}")
         for c in columns])
     carry_w = (Window.partitionBy(*keys).orderBy("_chunk")
@@ -61,21 +83,19 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: str,
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, column: str,
-                   chunks: int | None = None, name: str | None = None) -> DataFrame:
+                   chunk_rows: int = CHUNK_ROWS, name: str | None = None) -> DataFrame:
     """Adds the value of ``column`` on the previous row of the same key.
 
-    Same two-level plan as :func:`fill_forward`: ``lag`` inside each range
-    chunk, and for a chunk's first row the last value of the key's previous
-    chunk.  ``column`` must be non-NULL on every row (wrap it in a struct).
+    ``lag`` inside each chunk; a chunk's first row takes the last value of the
+    key's previous non-empty chunk.  ``column`` must be non-NULL on every row
+    (wrap it in a struct).
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_name = name or f"{column}_prev"
-    ranged = (df.repartitionByRange(n, *keys, order)
-              .withColumn("_chunk", F.spark_partition_id()))
+    chunked = with_chunks(df, keys, order, chunk_rows)
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(order)
-    local = ranged.select("*", F.lag(column).over(local_w).alias("_local_prev"))
-    ends = ranged.groupBy(*keys, "_chunk").agg(F.max_by(F.col(column), F.col(order)).alias("_end"))
+    local = chunked.select("*", F.lag(column).over(local_w).alias("_local_prev"))
+    ends = chunked.groupBy(*keys, "_chunk").agg(
+        F.max_by(F.col(column), F.col(order)).alias("_end"))
     carried = ends.select(
         *keys, "_chunk",
         F.lag("_end").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_in_prev"))
@@ -85,22 +105,19 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, column: str,
 
 
 def later_minimum(df: DataFrame, keys: Sequence[str], order: str, column: str,
-                  chunks: int | None = None, name: str | None = None) -> DataFrame:
+                  chunk_rows: int = CHUNK_ROWS, name: str | None = None) -> DataFrame:
     """Adds the minimum of ``column`` over rows of the same key with larger order.
 
-    Scans the range chunks backwards: a running minimum inside each chunk
-    (ordered descending, so the frame is a cheap running frame), and the
-    minimum of all later chunks carried in from the chunk summary.
+    Scans backwards: a running minimum inside each chunk (ordered descending,
+    so the frame stays a cheap running frame) and the minimum of all later
+    chunks carried in from the chunk summaries.
     """
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_name = name or f"{column}_later_min"
-    ranged = (df.repartitionByRange(n, *keys, order)
-              .withColumn("_chunk", F.spark_partition_id()))
+    chunked = with_chunks(df, keys, order, chunk_rows)
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(F.col(order).desc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = ranged.select("*", F.min(column).over(local_w).alias("_local_min"))
-    mins = ranged.groupBy(*keys, "_chunk").agg(F.min(column).alias("_chunk_min"))
+    local = chunked.select("*", F.min(column).over(local_w).alias("_local_min"))
+    mins = chunked.groupBy(*keys, "_chunk").agg(F.min(column).alias("_chunk_min"))
     carry_w = (Window.partitionBy(*keys).orderBy(F.col("_chunk").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
     carried = mins.select(*keys, "_chunk", F.min("_chunk_min").over(carry_w).alias("_in_min"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from syllabus.functions.text import assignment_matches, trim_term
 from syllabus.operators.replay import course_lookup
-from syllabus.operators.scan import later_minimum, previous_value
+from syllabus.operators.scan import CHUNK_ROWS, later_minimum, previous_value, with_chunks
 from syllabus.schema import SEARCH, SELECT_COURSE
 
 # Longest gram used to index search texts (see term_match_counts).
@@ -222,26 +222,24 @@ def replay_visible_details(catalog: DataFrame, replay: DataFrame,
                       "title", "preview_type", "load_status")
 
 
-def late_arrivals(actions: DataFrame, chunks: int | None = None) -> DataFrame:
+def late_arrivals(actions: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Actions that arrived after a later action of the same session.
 
     A row is late when some row with a larger ``seq`` arrived strictly earlier;
     that test is the skew-safe :func:`later_minimum` of ``received_at``.  For
-    the late rows only, the overtaking rows are then counted exactly: rows are
-    grouped into range chunks of ``(session, seq)``; a later chunk whose every
-    row arrived earlier contributes its size, and only chunks whose arrival
-    range straddles the late row are compared row by row.
+    the late rows only, the overtaking rows are then counted exactly over the
+    session's ``seq`` chunks: a later chunk whose every row arrived earlier
+    contributes its size, and only chunks whose arrival range straddles the
+    late row are compared row by row.
     """
-    spark = actions.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = actions.select("session_id", "seq", "received_at")
-    flagged = later_minimum(rows, ["session_id"], "seq", "received_at", chunks=n, name="_later_min")
+    flagged = later_minimum(rows, ["session_id"], "seq", "received_at",
+                            chunk_rows=chunk_rows, name="_later_min")
     late = flagged.filter(F.col("_later_min") < F.col("received_at")).select(
         "session_id", F.col("seq").alias("_lseq"), F.col("received_at").alias("_lrecv"))
 
-    ranged = rows.repartitionByRange(n, "session_id", "seq").withColumn(
-        "_chunk", F.spark_partition_id())
-    stats = ranged.groupBy("session_id", "_chunk").agg(
+    chunked = with_chunks(rows, ["session_id"], "seq", chunk_rows)
+    stats = chunked.groupBy("session_id", "_chunk").agg(
         F.count(F.lit(1)).alias("_size"), F.min("seq").alias("_min_seq"),
         F.max("seq").alias("_max_seq"), F.min("received_at").alias("_min_recv"),
         F.max("received_at").alias("_max_recv"))
@@ -251,7 +249,7 @@ def late_arrivals(actions: DataFrame, chunks: int | None = None) -> DataFrame:
     full_counts = touching.filter(whole).groupBy("session_id", "_lseq", "_lrecv").agg(
         F.sum("_size").alias("_full"))
     partial = touching.filter(~whole).select("session_id", "_lseq", "_lrecv", "_chunk")
-    pairs = partial.join(ranged, ["session_id", "_chunk"]).filter(
+    pairs = partial.join(chunked, ["session_id", "_chunk"]).filter(
         (F.col("seq") > F.col("_lseq")) & (F.col("received_at") < F.col("_lrecv")))
     partial_counts = pairs.groupBy("session_id", "_lseq", "_lrecv").agg(
         F.count(F.lit(1)).alias("_part"))
