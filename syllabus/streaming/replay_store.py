@@ -1,0 +1,162 @@
+"""Incremental replay: applying newly arrived actions to stored replay tables.
+
+The store keeps three Parquet tables under one root, all partitioned by
+``bucket = pmod(xxhash64(session_id), n_buckets)``:
+
+* ``log``: the deduplicated actions applied so far;
+* ``replay``: the state after every action (one row per ``(session_id, seq)``);
+* ``state``: each session's current state and its last ``seq``.
+
+Applying a batch of new rows:
+
+1. drop rows already in the log (retries and redelivered copies);
+2. per affected session, find the smallest new ``seq``; a late row may come
+   before actions that were already applied;
+3. start from the stored state just before that ``seq`` (or a fresh session)
+   and replay the stored actions from there on together with the new ones;
+4. rewrite only the affected buckets of ``replay`` and ``state``, then of
+   ``log``.
+
+Each rewrite is staged under the root first (a job cannot overwrite the files
+it reads) and then moved in with dynamic partition overwrite.  The log is
+written last, so a batch that fails part-way is recomputed in full when it is
+retried, and a batch applied twice changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from syllabus.operators.replay import REPLAY_COLUMNS, replay_selection
+from syllabus.operators.scan import CHUNK_ROWS
+from syllabus.session import checkpoint_root
+
+LOG_DDL = "session_id bigint, seq bigint, action string, arg string, bucket int"
+REPLAY_DDL = (
+    "session_id bigint, seq bigint, course_pos bigint, course_id string, term string, "
+    "selected_id string, visible_id string, status string, bucket int")
+STATE_DDL = (
+    "session_id bigint, last_seq bigint, course_pos bigint, course_id string, term string, "
+    "selected_id string, visible_id string, status string, bucket int")
+STATE_COLUMNS = ["session_id", "last_seq", "course_pos", "course_id", "term",
+                 "selected_id", "visible_id", "status"]
+
+
+class ReplayStore:
+    """Replay tables under ``root`` that accept batches of new actions."""
+
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 64,
+                 chunk_rows: int = CHUNK_ROWS):
+        self.spark = spark
+        self.root = root
+        self.n_buckets = n_buckets
+        self.chunk_rows = chunk_rows
+        checkpoint_root(spark)
+
+    # -- locations and reads ----------------------------------------------------
+
+    def _path(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+    def _read(self, name: str, ddl: str) -> DataFrame:
+        """A stored table, or an empty one before its first write."""
+        try:
+            return self.spark.read.schema(ddl).parquet(self._path(name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return self.spark.createDataFrame([], ddl)
+            raise
+
+    def log(self) -> DataFrame:
+        return self._read("log", LOG_DDL)
+
+    def replay(self) -> DataFrame:
+        """The per-action state table."""
+        return self._read("replay", REPLAY_DDL).select(*REPLAY_COLUMNS)
+
+    def state(self) -> DataFrame:
+        """One current-state row per session."""
+        return self._read("state", STATE_DDL).select(*STATE_COLUMNS)
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("session_id"), F.lit(self.n_buckets)).cast("int")
+
+    # -- writes -----------------------------------------------------------------
+
+    def _replace_buckets(self, name: str, rows: DataFrame) -> None:
+        """Stage ``rows`` and overwrite exactly the buckets they cover."""
+        staging = self._path(f"_staging/{name}-{uuid.uuid4().hex}")
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        (staged.select(*rows.columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self._path(name)))
+
+    # -- applying actions -------------------------------------------------------------
+
+    def apply(self, catalog: DataFrame, rows: DataFrame) -> None:
+        """Apply delivered action rows (any columns of the action log).
+
+        ``rows`` may repeat actions already applied, repeat each other, and
+        hold late actions whose ``seq`` is below applied ones.
+        """
+        bucket = self._bucket()
+        incoming = (rows.select("session_id", "seq", "action", "arg")
+                    .dropDuplicates(["session_id", "seq"])
+                    .withColumn("bucket", bucket))
+        old_log = self.log()
+        fresh = incoming.join(old_log.select("session_id", "seq"), ["session_id", "seq"],
+                              "left_anti")
+        # Cut lineage: the new rows drive every later step of this batch.
+        fresh = fresh.checkpoint()
+
+        restart = fresh.groupBy("session_id", "bucket").agg(F.min("seq").alias("_from"))
+        restart = restart.checkpoint()
+        if restart.isEmpty():
+            return
+        old_replay = self._read("replay", REPLAY_DDL)
+        old_state = self._read("state", STATE_DDL)
+
+        # State just before the first new action of each affected session.
+        before = (old_replay.join(restart, ["session_id", "bucket"])
+                  .filter(F.col("seq") < F.col("_from")))
+        initial = before.groupBy("session_id").agg(F.max_by(
+            F.struct("course_pos", "term", "selected_id"), F.col("seq")).alias("s"))
+        initial = initial.select("session_id", "s.course_pos", "s.term", "s.selected_id")
+
+        # Stored actions from that point on, together with the new ones.
+        redo = (old_log.join(restart, ["session_id", "bucket"])
+                .filter(F.col("seq") >= F.col("_from"))
+                .select("session_id", "seq", "action", "arg"))
+        to_replay = redo.unionByName(fresh.select("session_id", "seq", "action", "arg"))
+        replayed = replay_selection(catalog, to_replay, initial_state=initial,
+                                    chunk_rows=self.chunk_rows).withColumn("bucket", bucket)
+        replayed = replayed.checkpoint()
+
+        touched = restart.select("bucket").distinct()
+        kept_replay = (old_replay.join(touched, "bucket")
+                       .join(restart, ["session_id", "bucket"], "left")
+                       .filter(F.col("_from").isNull() | (F.col("seq") < F.col("_from")))
+                       .select(*REPLAY_COLUMNS, "bucket"))
+        new_replay = kept_replay.unionByName(replayed.select(*REPLAY_COLUMNS, "bucket"))
+
+        last = replayed.groupBy("session_id", "bucket").agg(F.max_by(
+            F.struct(*[c for c in REPLAY_COLUMNS if c != "session_id"]), F.col("seq")).alias("s"))
+        last = last.select("session_id", "bucket", F.col("s.seq").alias("last_seq"),
+                           *[F.col(f"s.{c}").alias(c) for c in REPLAY_COLUMNS[2:]])
+        kept_state = (old_state.join(touched, "bucket")
+                      .join(restart.select("session_id"), "session_id", "left_anti"))
+        new_state = kept_state.select(*STATE_COLUMNS, "bucket").unionByName(
+            last.select(*STATE_COLUMNS, "bucket"))
+
+        new_log = (old_log.join(touched, "bucket").select("session_id", "seq", "action", "arg", "bucket")
+                   .unionByName(fresh.select("session_id", "seq", "action", "arg", "bucket")))
+
+        self._replace_buckets("replay", new_replay)
+        self._replace_buckets("state", new_state)
+        self._replace_buckets("log", new_log)
