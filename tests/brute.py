@@ -102,3 +102,25 @@ def replay(courses: list[dict], sessions: dict[int, list[tuple]]) -> set[tuple]:
 
 def encode_uri(path: str) -> str:
     return quote(path, safe="-_.!~*'();,/?:@&=+$#")
+
+
+def replay_rows(folder: str) -> set[tuple]:
+    return replay(load_courses(folder), load_actions(folder))
+
+
+def action_rows(folder: str) -> dict[tuple, dict]:
+    """Distinct actions keyed by (session_id, seq)."""
+    out = {}
+    for r in pq.read_table(f"{folder}/interactions.parquet").to_pylist():
+        out[(r["session_id"], r["seq"])] = r
+    return out
+
+
+def all_assignments(courses: list[dict]) -> list[tuple[int, int, dict]]:
+    return [(c["course_pos"], i, a) for c in courses for i, a in enumerate(c["assignments"])]
+
+
+def decode_whatwg(content: bytes) -> str:
+    if content.startswith(b"\xef\xbb\xbf"):
+        content = content[3:]
+    return content.decode("utf-8", errors="replace")
