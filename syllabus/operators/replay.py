@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from syllabus.functions.text import matching_ids, trim_term
 from syllabus.operators.scan import CHUNK_ROWS, fill_forward
 from syllabus.schema import SEARCH, SELECT_ASSIGNMENT, SELECT_COURSE
+from syllabus.session import materialize
 
 REPLAY_COLUMNS = ["session_id", "seq", "course_pos", "course_id", "term",
                   "selected_id", "visible_id", "status"]
@@ -164,7 +165,9 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
                            F.lit(None).cast("string").alias("_init_term"),
                            F.lit(None).cast("string").alias("_init_sel"),
                            F.lit(None).cast("boolean").alias("_has_init"))
-    rows = resolve_clicks(catalog, rows)
+    # Clicks and other actions are split and re-joined below; compute the
+    # deduplicated input once.
+    rows = resolve_clicks(catalog, materialize(rows))
 
     # Course and term: last click / last search (a click clears the term).
     events = rows.select(

@@ -18,6 +18,10 @@ can hold a large share of all rows), so the scans here run in two levels:
 Only keys above ``chunk_rows`` need a width; there are at most
 ``rows / chunk_rows`` of them, so that table has a proven size bound and is
 broadcast.
+
+Each scan reads its input twice (rows and summaries), so the input is first
+materialized in the checkpoint folder; otherwise every upstream stage would
+run twice.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from syllabus.session import materialize
+
 # Default target number of rows per chunk of one key.
 CHUNK_ROWS = 1_000_000
 
@@ -60,7 +66,7 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: str,
     unique.  Values that are "set, but to NULL" must be wrapped in a struct by
     the caller, so that only a missing event is NULL.
     """
-    chunked = with_chunks(df, keys, order, chunk_rows)
+    chunked = with_chunks(materialize(df), keys, order, chunk_rows)
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = chunked.select(
@@ -91,7 +97,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, column: str,
     (wrap it in a struct).
     """
     out_name = name or f"{column}_prev"
-    chunked = with_chunks(df, keys, order, chunk_rows)
+    chunked = with_chunks(materialize(df), keys, order, chunk_rows)
     local_w = Window.partitionBy(*keys, "_chunk").orderBy(order)
     local = chunked.select("*", F.lag(column).over(local_w).alias("_local_prev"))
     ends = chunked.groupBy(*keys, "_chunk").agg(
@@ -113,7 +119,7 @@ def later_minimum(df: DataFrame, keys: Sequence[str], order: str, column: str,
     chunks carried in from the chunk summaries.
     """
     out_name = name or f"{column}_later_min"
-    chunked = with_chunks(df, keys, order, chunk_rows)
+    chunked = with_chunks(materialize(df), keys, order, chunk_rows)
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(F.col(order).desc())
                .rowsBetween(Window.unboundedPreceding, -1))
     local = chunked.select("*", F.min(column).over(local_w).alias("_local_min"))

@@ -59,3 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique location under the checkpoint root for one job's output."""
     return os.path.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and read it from there.
+
+    Used where a plan reads the same intermediate result twice (a scan and its
+    summary); the reliable checkpoint also cuts the lineage, so a lost
+    executor does not force the upstream stages to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
