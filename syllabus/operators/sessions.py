@@ -306,3 +306,69 @@ def approx_top_terms(actions: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = search_rows(actions).groupBy("term").agg(F.count(F.lit(1)).alias("n_est"))
     return counts.orderBy(F.col("n_est").desc(), F.col("term").asc()).limit(k)
+
+
+def final_page_state(catalog: DataFrame, replay: DataFrame, assignments: DataFrame,
+                     loaded_previews: DataFrame) -> DataFrame:
+    """Each session's final page: course card, filtered menu and shown detail.
+
+    One row per session.  The card is the session's current course (every
+    other card differs from it only by being inactive, see ``course_cards``);
+    ``menu`` is the filtered menu for the final term; the detail columns
+    describe the visible assignment (NULL when nothing is shown), with run
+    blocks labelled for display, file links encoded and the preview body
+    attached when it loaded.  Menus are built once per distinct
+    (course, term) and details once per shown assignment, then joined to the
+    sessions.
+    """
+    from syllabus.functions.links import encode_uri
+    from syllabus.operators.flatten import DEFAULT_RUN_LABEL
+
+    finals = final_states(replay)
+    pairs = finals.select("course_pos", "term").distinct()
+    courses = catalog.select(
+        F.col("course_pos").alias("_cpos"), "code", "name", F.col("summary").alias("course_summary"),
+        F.coalesce(F.size(F.col("assignments.id")), F.lit(0)).cast("bigint").alias("n_assignments"),
+        "assignments")
+    lowered = F.lower(F.col("term"))
+    hits = F.filter(F.transform("assignments", lambda a, i: F.struct(
+        i.cast("bigint").alias("assignment_pos"), a["id"].alias("assignment_id"),
+        a["title"].alias("title"), assignment_matches(a, lowered).alias("_hit"))),
+        lambda x: x["_hit"])
+    menus = pairs.join(courses, F.col("course_pos") == F.col("_cpos")).select(
+        "course_pos", "term", "code", "name", "course_summary", "n_assignments",
+        F.transform(hits, lambda m, i: F.struct(
+            i.cast("bigint").alias("menu_pos"), m["assignment_pos"].alias("assignment_pos"),
+            m["assignment_id"].alias("assignment_id"), m["title"].alias("title"))).alias("menu"))
+
+    shown = shown_positions(catalog, finals)
+    run_blocks = F.transform(
+        F.coalesce("run", F.array().cast("array<struct<label:string,commands:array<string>>>")),
+        lambda b: F.struct(F.coalesce(F.nullif(b["label"], F.lit("")),
+                                      F.lit(DEFAULT_RUN_LABEL)).alias("label"),
+                           b["commands"].alias("commands")))
+    files = F.transform(
+        F.coalesce("files", F.array().cast("array<struct<label:string,path:string>>")),
+        lambda f: F.struct(f["label"].alias("label"), f["path"].alias("path"),
+                           encode_uri(f["path"]).alias("href")))
+    details = assignments.select(
+        "course_pos", "assignment_pos", F.col("title").alias("detail_title"),
+        F.coalesce("date", F.lit("")).alias("detail_date"),
+        F.coalesce("summary", F.lit("")).alias("detail_summary"),
+        F.coalesce("tags", F.array().cast("array<string>")).alias("detail_tags"),
+        run_blocks.alias("run_blocks"), files.alias("files")
+    ).join(loaded_previews.select(
+        "course_pos", "assignment_pos", "preview_type",
+        F.col("label").alias("preview_label"), F.col("href").alias("preview_href"),
+        F.col("load_status").alias("preview_status"), F.col("text").alias("preview_text")),
+        ["course_pos", "assignment_pos"])
+
+    page = (finals.join(menus, ["course_pos", "term"], "left")
+            .join(shown, ["course_pos", "term", "visible_id"], "left")
+            .join(details, ["course_pos", "assignment_pos"], "left"))
+    return page.select(
+        "session_id", F.col("seq").alias("last_seq"), "course_pos", "course_id", "code", "name",
+        "course_summary", "n_assignments", "term", "status", "selected_id", "visible_id",
+        "menu", "assignment_pos", "detail_title", "detail_date", "detail_summary", "detail_tags",
+        "run_blocks", "files", "preview_type", "preview_label", "preview_href",
+        "preview_status", "preview_text")

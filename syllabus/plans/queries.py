@@ -429,3 +429,11 @@ def session_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     store.apply(cat, raw.filter((arrival > first) & (arrival <= second)))
     store.apply(cat, raw.filter(arrival <= first))
     return store.state()
+
+
+def final_page_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each session's final page after replaying all of its actions."""
+    cat = valid_catalog(spark, sf_dir)
+    rows = flatten.flatten_assignments(cat)
+    loaded = previews.attach_preview_text(previews.resolve_previews(rows), contents(spark, sf_dir))
+    return sessions.final_page_state(cat, replay(spark, sf_dir), rows, loaded)

@@ -151,3 +151,25 @@ def test_approximate_summaries_within_bounds(spark, folder, truth):
     assert all(abs(top[t] - terms[t]) <= 0.001 * total for t in top)
     twentieth = sorted(terms.values(), reverse=True)[min(19, len(terms) - 1)]
     assert all(t in top for t, c in terms.items() if c > twentieth + 0.002 * total)
+
+
+def test_final_page_state(spark, folder, truth):
+    courses, sessions, _, by_key = truth
+    by_pos = {c["course_pos"]: c for c in courses}
+    got = {r["session_id"]: r for r in queries.final_page_state(spark, folder).collect()}
+    assert set(got) == set(sessions)
+    for sid, seqs in sessions.items():
+        last = by_key[(sid, seqs[-1][0])]
+        row = got[sid]
+        assert (row["course_pos"], row["term"], row["visible_id"], row["status"]) == \
+            (last[2], last[4], last[6], last[7])
+        course = by_pos[last[2]]
+        low = last[4].lower()
+        menu = [(i, a["id"]) for i, a in enumerate(course["assignments"]) if brute.matches(a, low)]
+        assert [(m["assignment_pos"], m["assignment_id"]) for m in row["menu"]] == menu
+        if last[6] is None:
+            assert row["assignment_pos"] is None and row["detail_title"] is None
+        else:
+            pos = next(i for i, a in menu if a == last[6])
+            assert row["assignment_pos"] == pos
+            assert row["detail_title"] == course["assignments"][pos]["title"]
