@@ -16,6 +16,7 @@ from syllabus.functions.text import assignment_matches, trim_term
 from syllabus.operators.replay import course_lookup
 from syllabus.operators.scan import CHUNK_ROWS, later_minimum, previous_value, with_chunks
 from syllabus.schema import SEARCH, SELECT_COURSE
+from syllabus.session import materialize
 
 # Longest gram used to index search texts (see term_match_counts).
 GRAM = 3
@@ -67,18 +68,16 @@ def term_match_counts(assignments: DataFrame, terms: DataFrame) -> DataFrame:
     those candidates are verified with the exact match rule.  The empty term
     matches every assignment.
     """
-    fields = assignments.select(
-        "course_pos", "assignment_pos",
-        F.explode(F.concat(
-            F.array(F.lower("title"), F.lower("summary")),
-            F.coalesce(F.transform("tags", lambda t: F.lower(t)),
-                       F.array().cast("array<string>")))).alias("_text"))
-    fields = fields.filter(F.col("_text").isNotNull())
-    index = fields.select(
-        "course_pos", "assignment_pos",
-        F.explode(F.array_distinct(F.flatten(F.array(*[
-            F.coalesce(_grams(F.col("_text"), k), F.array().cast("array<string>"))
-            for k in range(1, GRAM + 1)])))).alias("gram")).distinct()
+    texts = F.filter(F.concat(
+        F.array(F.lower("title"), F.lower("summary")),
+        F.coalesce(F.transform("tags", lambda t: F.lower(t)), F.array().cast("array<string>"))),
+        lambda t: t.isNotNull())
+    # Every distinct gram of an assignment, built on its own row (no shuffle).
+    grams = F.array_distinct(F.flatten(F.transform(texts, lambda t: F.flatten(F.array(*[
+        F.coalesce(_grams(t, k), F.array().cast("array<string>")) for k in range(1, GRAM + 1)])))))
+    index = assignments.select("course_pos", "assignment_pos", F.explode(grams).alias("gram"))
+    # The index feeds both the gram frequencies and the candidate join.
+    index = materialize(index)
     frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
 
     lowered = terms.select("term", F.lower("term").alias("_lt"))

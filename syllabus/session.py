@@ -62,11 +62,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
 
     Used where a plan reads the same intermediate result twice (a scan and its
-    summary); the reliable checkpoint also cuts the lineage, so a lost
-    executor does not force the upstream stages to run again.
+    summary); the written table also cuts the lineage, so a lost executor does
+    not force the upstream stages to run again.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
