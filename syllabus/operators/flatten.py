@@ -84,3 +84,22 @@ def assignment_details(assignments: DataFrame) -> DataFrame:
         F.coalesce(F.size("files") > 0, F.lit(False)).alias("has_files"),
         F.col("preview").isNotNull().alias("has_preview"),
     )
+
+
+def searchable_assignments(catalog: DataFrame) -> DataFrame:
+    """One row per assignment with only the fields a search reads.
+
+    Zipping the extracted field arrays (instead of exploding whole assignment
+    structs) lets the Parquet scan read just ``id``, ``title``, ``summary`` and
+    ``tags`` of each assignment.
+    """
+    zipped = F.arrays_zip(
+        F.col("assignments.id").alias("assignment_id"), F.col("assignments.title").alias("title"),
+        F.col("assignments.summary").alias("summary"), F.col("assignments.tags").alias("tags"))
+    exploded = catalog.select("course_pos", F.col("id").alias("course_id"),
+                              F.posexplode(zipped).alias("assignment_pos", "a"))
+    return exploded.select(
+        "course_pos", "course_id",
+        F.col("assignment_pos").cast("bigint").alias("assignment_pos"),
+        F.col("a.assignment_id").alias("assignment_id"), F.col("a.title").alias("title"),
+        F.col("a.summary").alias("summary"), F.col("a.tags").alias("tags"))

@@ -105,6 +105,8 @@ def term_match_counts(assignments: DataFrame, terms: DataFrame) -> DataFrame:
 def search_term_matches(assignments: DataFrame, actions: DataFrame) -> DataFrame:
     """Per typed term: times searched and catalog-wide matches."""
     counts = search_rows(actions).groupBy("term").agg(F.count(F.lit(1)).alias("n_actions"))
+    # One row per distinct term, read by both the matcher and the final join.
+    counts = materialize(counts)
     matches = term_match_counts(assignments, counts.select("term"))
     return counts.join(matches, "term").select("term", "n_actions", "n_matches")
 

@@ -212,14 +212,14 @@ def command_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def search_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     cat = valid_catalog(spark, sf_dir)
-    return search.search_assignments(cat, flatten.flatten_assignments(cat),
+    return search.search_assignments(cat, flatten.searchable_assignments(cat),
                                      DEFAULT_TERM, DEFAULT_COURSE_ID)
 
 
 def urgent_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Assignments anywhere in the catalog that mention 'urgent'."""
     cat = valid_catalog(spark, sf_dir)
-    return search.search_assignments(cat, flatten.flatten_assignments(cat), "urgent").select(
+    return search.search_assignments(cat, flatten.searchable_assignments(cat), "urgent").select(
         "course_pos", "assignment_pos", "assignment_id", "title")
 
 
@@ -329,7 +329,8 @@ def course_selection_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def search_term_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sessions.search_term_matches(assignment_rows(spark, sf_dir), actions(spark, sf_dir))
+    searchable = flatten.searchable_assignments(valid_catalog(spark, sf_dir))
+    return sessions.search_term_matches(searchable, actions(spark, sf_dir))
 
 
 def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

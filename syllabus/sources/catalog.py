@@ -20,18 +20,26 @@ REQUIRED_FIELDS = ["id", "code", "name", "summary", "assignments",
 
 
 def _missing_checks() -> list[tuple[str, Column]]:
-    a = F.col("assignments")
+    """Name and "is missing" test of each required field.
+
+    The nested tests read extracted field arrays (``assignments.id``, ...)
+    rather than whole assignment structs, so Parquet scans read only those
+    leaves.  A NULL assignment element has NULL in every extracted array.
+    """
+    def any_null(values: Column) -> Column:
+        return F.coalesce(F.exists(values, lambda x: x.isNull()), F.lit(False))
+
+    previews = F.col("assignments.preview")
     return [
         ("id", F.col("id").isNull()),
         ("code", F.col("code").isNull()),
         ("name", F.col("name").isNull()),
         ("summary", F.col("summary").isNull()),
-        ("assignments", a.isNull()),
-        ("assignment.id", F.coalesce(F.exists(a, lambda x: x["id"].isNull()), F.lit(False))),
-        ("assignment.title", F.coalesce(F.exists(a, lambda x: x["title"].isNull()), F.lit(False))),
+        ("assignments", F.col("assignments").isNull()),
+        ("assignment.id", any_null(F.col("assignments.id"))),
+        ("assignment.title", any_null(F.col("assignments.title"))),
         ("preview.path", F.coalesce(
-            F.exists(a, lambda x: x["preview"].isNotNull() & x["preview"]["path"].isNull()),
-            F.lit(False))),
+            F.exists(previews, lambda p: p.isNotNull() & p["path"].isNull()), F.lit(False))),
     ]
 
 
