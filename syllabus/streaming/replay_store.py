@@ -14,13 +14,14 @@ Applying a batch of new rows:
    before actions that were already applied;
 3. start from the stored state just before that ``seq`` (or a fresh session)
    and replay the stored actions from there on together with the new ones;
-4. rewrite only the affected buckets of ``replay`` and ``state``, then of
-   ``log``.
+4. rewrite only the affected buckets of ``replay`` and ``state``, then append
+   the new actions to ``log``.
 
 Each rewrite is staged under the root first (a job cannot overwrite the files
-it reads) and then moved in with dynamic partition overwrite.  The log is
-written last, so a batch that fails part-way is recomputed in full when it is
-retried, and a batch applied twice changes nothing.
+it reads) and then moved in with dynamic partition overwrite.  The log only
+ever gains rows with new keys, so it is appended to, last: a batch that fails
+part-way is recomputed in full when it is retried, and a batch applied twice
+changes nothing.
 """
 
 from __future__ import annotations
@@ -93,7 +94,9 @@ class ReplayStore:
         staging = self._path(f"_staging/{name}-{uuid.uuid4().hex}")
         rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         staged = self.spark.read.parquet(staging)
-        (staged.select(*rows.columns).write.mode("overwrite")
+        # Rebalancing on the bucket writes few files per bucket, while adaptive
+        # execution still splits a bucket that holds a very large session.
+        (staged.select(*rows.columns).hint("rebalance", "bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self._path(name)))
 
@@ -115,8 +118,8 @@ class ReplayStore:
         # Cut lineage: the new rows drive every later step of this batch.
         fresh = fresh.checkpoint()
 
-        restart = fresh.groupBy("session_id", "bucket").agg(F.min("seq").alias("_from"))
-        restart = restart.checkpoint()
+        restart = fresh.groupBy("session_id", "bucket").agg(
+            F.min("seq").alias("_from")).checkpoint()
         if restart.isEmpty():
             return
         old_replay = self._read("replay", REPLAY_DDL)
@@ -154,9 +157,7 @@ class ReplayStore:
         new_state = kept_state.select(*STATE_COLUMNS, "bucket").unionByName(
             last.select(*STATE_COLUMNS, "bucket"))
 
-        new_log = (old_log.join(touched, "bucket").select("session_id", "seq", "action", "arg", "bucket")
-                   .unionByName(fresh.select("session_id", "seq", "action", "arg", "bucket")))
-
         self._replace_buckets("replay", new_replay)
         self._replace_buckets("state", new_state)
-        self._replace_buckets("log", new_log)
+        (fresh.select("session_id", "seq", "action", "arg", "bucket").hint("rebalance", "bucket")
+         .write.mode("append").partitionBy("bucket").parquet(self._path("log")))
