@@ -133,3 +133,15 @@ def test_decoding_edge_cases(spark):
     df = spark.createDataFrame([(c,) for c in cases], "content binary")
     got = [r[0] for r in df.select(decode_text(df["content"])).collect()]
     assert got == [brute.decode_whatwg(c) for c in cases]
+
+
+def test_read_folder_of_files(spark, tmp_path):
+    # A made-up folder of linked files, with spaces, Hangul and a literal %20.
+    root = tmp_path / "files"
+    (root / "sub dir").mkdir(parents=True)
+    (root / "a b.py").write_bytes(b"hello\r\n")
+    (root / "가.md").write_bytes(b"\xef\xbb\xbfbom \xff")
+    (root / "sub dir" / "x%20y.txt").write_bytes(b"x")
+    from syllabus.sources.contents import contents_table, read_folder
+    got = {r.path: r.text for r in contents_table(read_folder(spark, str(root))).collect()}
+    assert got == {"a b.py": "hello\r\n", "가.md": "bom �", "sub dir/x%20y.txt": "x"}
