@@ -272,7 +272,9 @@ def approx_distinct_terms_daily(actions: DataFrame, rsd: float = 0.01) -> DataFr
     its terms in one place.
     """
     searches = search_rows(actions).filter(F.col("event_time").isNotNull())
-    return searches.groupBy(F.to_date(F.to_utc_timestamp("event_time", "UTC")).alias("day")) \
+    # The UTC calendar day from epoch seconds, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    return searches.groupBy(utc_day.alias("day")) \
         .agg(F.approx_count_distinct(F.lower("term"), rsd).alias("n_terms_est")) \
         .select("day", F.col("n_terms_est").cast("bigint"))
 

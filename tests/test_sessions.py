@@ -173,3 +173,14 @@ def test_final_page_state(spark, folder, truth):
             pos = next(i for i, a in menu if a == last[6])
             assert row["assignment_pos"] == pos
             assert row["detail_title"] == course["assignments"][pos]["title"]
+
+
+def test_daily_terms_use_utc_days_in_any_session_zone(spark, folder):
+    utc = {r["day"]: r["n_terms_est"] for r in queries.approx_distinct_terms_daily(spark, folder).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        seoul = {r["day"]: r["n_terms_est"]
+                 for r in queries.approx_distinct_terms_daily(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seoul == utc
