@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syllabus.session import materialize
@@ -37,6 +37,24 @@ from syllabus.session import materialize
 CHUNK_ROWS = 1_000_000
 
 
+def chunk_bounds(df: DataFrame, keys: Sequence[str], order: str,
+                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Per key with more than ``chunk_rows`` rows: the lowest order and chunk width."""
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    return stats.filter(F.col("_n") > F.lit(chunk_rows)).select(
+        *keys, "_lo",
+        F.greatest(F.lit(1).cast("decimal(38,0)"), F.ceil(
+            (F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1)
+            / F.ceil(F.col("_n") / F.lit(chunk_rows)))).alias("_width"))
+
+
+def chunk_of(value: Column) -> Column:
+    """Chunk number of an order value, given ``_lo`` and ``_width`` columns."""
+    return F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
+        F.floor((value.cast("decimal(38,0)") - F.col("_lo")) / F.col("_width"))).cast("bigint")
+
+
 def with_chunks(df: DataFrame, keys: Sequence[str], order: str,
                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Adds ``_chunk``: the number of the ``order`` range a row falls in.
@@ -44,17 +62,9 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: str,
     ``order`` must be an integral column.  Chunks are numbered in ``order``
     order within each key.
     """
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    big = stats.filter(F.col("_n") > F.lit(chunk_rows)).select(
-        *keys, "_lo",
-        F.greatest(F.lit(1).cast("decimal(38,0)"), F.ceil(
-            (F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1)
-            / F.ceil(F.col("_n") / F.lit(chunk_rows)))).alias("_width"))
+    big = chunk_bounds(df, keys, order, chunk_rows)
     joined = df.join(F.broadcast(big), list(keys), "left")
-    chunk = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col(order).cast("decimal(38,0)") - F.col("_lo")) / F.col("_width")))
-    return joined.select(*[F.col(c) for c in df.columns], chunk.cast("bigint").alias("_chunk"))
+    return joined.select(*[F.col(c) for c in df.columns], chunk_of(F.col(order)).alias("_chunk"))
 
 
 def fill_forward(df: DataFrame, keys: Sequence[str], order: str,
@@ -130,3 +140,23 @@ def later_minimum(df: DataFrame, keys: Sequence[str], order: str, column: str,
     joined = local.join(carried, [*keys, "_chunk"], "left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.least("_local_min", "_in_min").alias(out_name))
+
+
+def earlier_maximum(df: DataFrame, keys: Sequence[str], order: str, column: str,
+                    chunk_rows: int = CHUNK_ROWS, name: str | None = None) -> DataFrame:
+    """Adds the maximum of ``column`` over rows of the same key with smaller order.
+
+    Rows that tie on ``order`` may or may not count as earlier.
+    """
+    out_name = name or f"{column}_earlier_max"
+    chunked = with_chunks(materialize(df), keys, order, chunk_rows)
+    local_w = (Window.partitionBy(*keys, "_chunk").orderBy(order)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = chunked.select("*", F.max(column).over(local_w).alias("_local_max"))
+    maxes = chunked.groupBy(*keys, "_chunk").agg(F.max(column).alias("_chunk_max"))
+    carry_w = (Window.partitionBy(*keys).orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = maxes.select(*keys, "_chunk", F.max("_chunk_max").over(carry_w).alias("_in_max"))
+    joined = local.join(carried, [*keys, "_chunk"], "left")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         F.greatest("_local_max", "_in_max").alias(out_name))

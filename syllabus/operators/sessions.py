@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from syllabus.functions.text import assignment_matches, trim_term
 from syllabus.operators.replay import course_lookup
-from syllabus.operators.scan import CHUNK_ROWS, later_minimum, previous_value, with_chunks
+from syllabus.operators.scan import (CHUNK_ROWS, chunk_bounds, chunk_of, earlier_maximum,
+                                     later_minimum, previous_value)
 from syllabus.schema import SEARCH, SELECT_COURSE
 from syllabus.session import materialize
 
@@ -223,28 +224,50 @@ def replay_visible_details(catalog: DataFrame, replay: DataFrame,
                       "title", "preview_type", "load_status")
 
 
-def late_arrivals(actions: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+# Rows per seq chunk when counting overtaking rows exactly; it bounds the
+# row-by-row comparisons made for each late row.
+LATE_CHUNK_ROWS = 4096
+
+
+def late_arrivals(actions: DataFrame, chunk_rows: int = CHUNK_ROWS,
+                  count_chunk_rows: int = LATE_CHUNK_ROWS) -> DataFrame:
     """Actions that arrived after a later action of the same session.
 
     A row is late when some row with a larger ``seq`` arrived strictly earlier;
-    that test is the skew-safe :func:`later_minimum` of ``received_at``.  For
-    the late rows only, the overtaking rows are then counted exactly over the
-    session's ``seq`` chunks: a later chunk whose every row arrived earlier
-    contributes its size, and only chunks whose arrival range straddles the
-    late row are compared row by row.
+    that test is the skew-safe :func:`later_minimum` of ``received_at``.
+
+    Its overtakers are then counted exactly with work that follows the answer:
+    every overtaker arrived before the late row, so its ``seq`` is at most the
+    largest ``seq`` seen before the late row arrived (the skew-safe
+    :func:`earlier_maximum` in arrival order).  The late row is paired only with
+    the small ``seq`` chunks between its own ``seq`` and that bound; a chunk
+    that arrived wholly earlier and lies wholly above the late row adds its
+    size, and only the boundary chunks are compared row by row.
     """
-    rows = actions.select("session_id", "seq", "received_at")
+    rows = materialize(actions.select(
+        "session_id", "seq", "received_at",
+        F.unix_micros("received_at").alias("_arrival")))
     flagged = later_minimum(rows, ["session_id"], "seq", "received_at",
                             chunk_rows=chunk_rows, name="_later_min")
-    late = flagged.filter(F.col("_later_min") < F.col("received_at")).select(
-        "session_id", F.col("seq").alias("_lseq"), F.col("received_at").alias("_lrecv"))
-
-    chunked = with_chunks(rows, ["session_id"], "seq", chunk_rows)
+    reach = earlier_maximum(rows, ["session_id"], "_arrival", "seq",
+                            chunk_rows=chunk_rows, name="_reach")
+    late = (flagged.filter(F.col("_later_min") < F.col("received_at"))
+            .join(reach.select("session_id", "seq", "_reach"), ["session_id", "seq"])
+            .select("session_id", F.col("seq").alias("_lseq"),
+                    F.col("received_at").alias("_lrecv"), "_reach"))
+
+    # Small chunks: their width table is joined, not broadcast.
+    bounds = chunk_bounds(rows, ["session_id"], "seq", count_chunk_rows)
+    chunked = materialize(rows.join(bounds, "session_id", "left").select(
+        "session_id", "seq", "received_at", chunk_of(F.col("seq")).alias("_chunk")))
     stats = chunked.groupBy("session_id", "_chunk").agg(
         F.count(F.lit(1)).alias("_size"), F.min("seq").alias("_min_seq"),
         F.max("seq").alias("_max_seq"), F.min("received_at").alias("_min_recv"),
         F.max("received_at").alias("_max_recv"))
-    touching = late.join(stats, "session_id").filter(
+    spans = late.join(bounds, "session_id", "left").select(
+        "session_id", "_lseq", "_lrecv",
+        F.explode(F.sequence(chunk_of(F.col("_lseq")), chunk_of(F.col("_reach")))).alias("_chunk"))
+    touching = spans.join(stats, ["session_id", "_chunk"]).filter(
         (F.col("_max_seq") > F.col("_lseq")) & (F.col("_min_recv") < F.col("_lrecv")))
     whole = (F.col("_min_seq") > F.col("_lseq")) & (F.col("_max_recv") < F.col("_lrecv"))
     full_counts = touching.filter(whole).groupBy("session_id", "_lseq", "_lrecv").agg(

@@ -184,3 +184,12 @@ def test_daily_terms_use_utc_days_in_any_session_zone(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert seoul == utc
+
+
+def test_late_arrivals_with_tiny_chunks(spark, folder):
+    # Tiny chunks make every busy session span many chunks and boundaries.
+    from syllabus.operators.sessions import late_arrivals
+    from tests.compare import duckdb_rows, spark_rows
+    from syllabus.plans.reference_sql import LATE_ARRIVALS
+    got = spark_rows(late_arrivals(queries.actions(spark, folder), chunk_rows=5, count_chunk_rows=3))
+    assert got == duckdb_rows(folder, LATE_ARRIVALS)
