@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from syllabus.operators import flatten, previews, search, sessions, summary
 from syllabus.operators.replay import replay_selection
-from syllabus.schema import CATALOG_DDL
 from syllabus.session import scratch_path
 from syllabus.sources import catalog as catalog_src
 from syllabus.sources import contents as contents_src
@@ -380,10 +379,6 @@ def approx_top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sessions.approx_top_terms(actions(spark, sf_dir))
 
 
-def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a validated catalog written by :func:`catalog_load_parquet`."""
-    return spark.read.schema(CATALOG_DDL).parquet(path)
-
 
 # --- incremental replay -----------------------------------------------------------
 

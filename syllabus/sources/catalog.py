@@ -267,10 +267,3 @@ def export_catalog_json(catalog: DataFrame, output_path: str) -> None:
      .write.mode("overwrite")
      .option("ignoreNullFields", "false")
      .json(output_path))
-
-
-def read_exported_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export written by :func:`export_catalog_json` back as lines."""
-    return (spark.read.text(path)
-            .select(F.col("value").alias("line"))
-            .select(F.lit(0).cast("bigint").alias("line_no"), "line"))

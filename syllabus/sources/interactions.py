@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus.schema import INTERACTIONS_DDL, KNOWN_ACTIONS, SEARCH
-from syllabus.functions.text import trim_term
+from syllabus.schema import INTERACTIONS_DDL, KNOWN_ACTIONS
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +28,3 @@ def clean_interactions(interactions: DataFrame) -> DataFrame:
     return dedupe_actions(interactions).select(
         "session_id", "seq", "action", "arg", "event_time", "received_at",
         F.col("action").isin(KNOWN_ACTIONS).alias("known"))
-
-
-def search_actions(actions: DataFrame) -> DataFrame:
-    """Search actions with a text, and the trimmed term (case kept)."""
-    return (actions.filter((F.col("action") == F.lit(SEARCH)) & F.col("arg").isNotNull())
-            .withColumn("term", trim_term(F.col("arg"))))
