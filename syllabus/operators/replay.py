@@ -42,7 +42,6 @@ from pyspark.sql import functions as F
 from syllabus.functions.text import matching_ids, trim_term
 from syllabus.operators.scan import CHUNK_ROWS, fill_forward
 from syllabus.schema import SEARCH, SELECT_ASSIGNMENT, SELECT_COURSE
-from syllabus.session import materialize
 
 REPLAY_COLUMNS = ["session_id", "seq", "course_pos", "course_id", "term",
                   "selected_id", "visible_id", "status"]
@@ -72,21 +71,25 @@ def course_lookup(catalog: DataFrame) -> DataFrame:
 def resolve_clicks(catalog: DataFrame, actions: DataFrame) -> DataFrame:
     """Adds ``click_pos`` (resolved course) and ``click_fallback`` to clicks.
 
-    Only click rows take part in the join, so the many non-click rows never
-    meet a NULL join key (which would hash them all into one partition).
+    One left join on a two-part key: clicks carry ``(true, arg)``, every other
+    row a unique ``(false, "session:seq")`` that matches nothing.  No row has
+    a NULL key, so non-click rows spread evenly instead of hashing into one
+    partition, and the input is read once.
     """
     first_pos = catalog.select(F.min("course_pos")).scalar()
-    clicks = actions.filter(_is(SELECT_COURSE))
-    others = actions.filter(~_is(SELECT_COURSE))
-    resolved = clicks.join(course_lookup(catalog), F.col("arg") == F.col("_click_id"), "left")
-    resolved = resolved.select(
-        *actions.columns,
-        F.coalesce(F.col("_hit_pos"), first_pos).alias("click_pos"),
-        F.col("_hit_pos").isNull().alias("click_fallback"))
-    return resolved.unionByName(others.select(
+    is_click = _is(SELECT_COURSE)
+    keyed = actions.select(
+        "*", is_click.alias("_k_click"),
+        F.when(is_click, F.col("arg"))
+        .otherwise(F.concat_ws(":", F.col("session_id").cast("string"),
+                               F.col("seq").cast("string"))).alias("_k_value"))
+    lookup = course_lookup(catalog).select(F.lit(True).alias("_l_click"), "_click_id", "_hit_pos")
+    joined = keyed.join(lookup, (F.col("_k_click") == F.col("_l_click"))
+                        & (F.col("_k_value") == F.col("_click_id")), "left")
+    return joined.select(
         *actions.columns,
-        F.lit(None).cast("bigint").alias("click_pos"),
-        F.lit(None).cast("boolean").alias("click_fallback")))
+        F.when(F.col("_k_click"), F.coalesce(F.col("_hit_pos"), first_pos)).alias("click_pos"),
+        F.when(F.col("_k_click"), F.col("_hit_pos").isNull()).alias("click_fallback"))
 
 
 def match_lists(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -165,9 +168,7 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
                            F.lit(None).cast("string").alias("_init_term"),
                            F.lit(None).cast("string").alias("_init_sel"),
                            F.lit(None).cast("boolean").alias("_has_init"))
-    # Clicks and other actions are split and re-joined below; compute the
-    # deduplicated input once.
-    rows = resolve_clicks(catalog, materialize(rows))
+    rows = resolve_clicks(catalog, rows)
 
     # Course and term: last click / last search (a click clears the term).
     events = rows.select(
