@@ -69,25 +69,28 @@ def term_match_counts(assignments: DataFrame, terms: DataFrame) -> DataFrame:
     those candidates are verified with the exact match rule.  The empty term
     matches every assignment.
     """
+    lowered = terms.select("term", F.lower("term").alias("_lt"))
+    term_grams = lowered.filter(F.length("_lt") >= GRAM).select(
+        "term", "_lt", F.explode(_grams(F.col("_lt"), GRAM)).alias("gram"))
+    # A term shorter than the gram length is its own (only) gram.
+    short = lowered.filter((F.length("_lt") > 0) & (F.length("_lt") < GRAM)).select(
+        "term", "_lt", F.col("_lt").alias("gram"))
+    term_grams = materialize(term_grams.unionByName(short))
+
     texts = F.filter(F.concat(
         F.array(F.lower("title"), F.lower("summary")),
         F.coalesce(F.transform("tags", lambda t: F.lower(t)), F.array().cast("array<string>"))),
         lambda t: t.isNotNull())
-    # Every distinct gram of an assignment, built on its own row (no shuffle).
+    # Every distinct gram of an assignment, built on its own row (no shuffle),
+    # kept only when some term uses it.
     grams = F.array_distinct(F.flatten(F.transform(texts, lambda t: F.flatten(F.array(*[
         F.coalesce(_grams(t, k), F.array().cast("array<string>")) for k in range(1, GRAM + 1)])))))
-    index = assignments.select("course_pos", "assignment_pos", F.explode(grams).alias("gram"))
+    index = (assignments.select("course_pos", "assignment_pos", F.explode(grams).alias("gram"))
+             .join(term_grams.select("gram").distinct(), "gram", "left_semi"))
     # The index feeds both the gram frequencies and the candidate join.
     index = materialize(index)
     frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_freq"))
 
-    lowered = terms.select("term", F.lower("term").alias("_lt"))
-    term_grams = lowered.filter(F.length("_lt") >= GRAM).select(
-        "term", "_lt", F.explode(_grams(F.col("_lt"), GRAM)).alias("gram"))
-    # A term shorter than the gram length is its own (only) gram.
-    short = lowered.filter((F.length("_lt") > 0) & (F.length("_lt") < GRAM)).select(
-        "term", "_lt", F.col("_lt").alias("gram"))
-    term_grams = term_grams.unionByName(short)
     rarest = (term_grams.join(frequency, "gram", "left")
               .groupBy("term", "_lt")
               .agg(F.min_by("gram", F.coalesce("_freq", F.lit(0))).alias("gram")))
