@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus.schema import CATALOG_DDL, CATALOG_SCHEMA, COURSE_JSON_DDL
+from syllabus.session import materialize
 
 # Required fields in the order a quarantine row lists them.
 REQUIRED_FIELDS = ["id", "code", "name", "summary", "assignments",
@@ -217,7 +218,9 @@ def split_course_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     is the catalog's key.  The shared-position check is one aggregation on
     ``course_pos``; each position normally holds one line, so it does not skew.
     """
-    parsed = parse_course_lines(lines)
+    # Parsed once: the accepted catalog, the quarantine and the position check
+    # all read these rows.
+    parsed = materialize(parse_course_lines(lines))
     candidates = parsed.filter("_candidate")
     repeated = (candidates.groupBy(F.col("course.course_pos").alias("_pos"))
                 .agg(F.count(F.lit(1)).alias("_n"))
