@@ -14,12 +14,14 @@ stream runs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syllabus.schema import FILE_BLOBS_DDL, INTERACTIONS_DDL, KNOWN_ACTIONS, SEARCH
 from syllabus.functions.text import trim_term
+from syllabus.session import materialize
 from syllabus.sources.contents import decode_text
 from syllabus.streaming.replay_store import ReplayStore
 
@@ -71,9 +73,31 @@ def clean_interactions_stream(stream: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def _overwrite_to(path: str):
+def merge_into(path: str, keys: list[str], n_buckets: int = 64):
+    """A ``foreachBatch`` writer that upserts a batch into a bucketed table.
+
+    Rows are placed in ``bucket = pmod(xxhash64(keys), n_buckets)``; for the
+    buckets a batch touches, stored rows with the batch's keys are replaced
+    and the bucket is rewritten (staged first, then moved in with dynamic
+    partition overwrite).  Replaying a batch writes the same rows again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+        fresh = materialize(batch.withColumn("bucket", bucket))
+        try:
+            stored = spark.read.parquet(path)
+            touched = fresh.select("bucket").distinct()
+            kept = (stored.join(touched, "bucket")
+                    .join(fresh.select(*keys), keys, "left_anti"))
+            merged = kept.unionByName(fresh.select(*stored.columns))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            merged = fresh
+        staged = materialize(merged)
+        (staged.hint("rebalance", "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
     return write
 
 
@@ -82,15 +106,17 @@ def search_term_counts_stream(stream: DataFrame, output: str, checkpoint: str,
                               delay: str = DEDUPE_DELAY) -> StreamingQuery:
     """Keep a table of searches per trimmed term, counting each action once.
 
-    The aggregation state holds one count per term; each batch rewrites the
-    complete (small) term table, so a retried batch leaves the same table.
+    The aggregation state holds one running count per term; in update mode a
+    micro-batch emits only the terms whose count changed, and those rows are
+    merged into the term table (partitioned by a hash bucket of the term), so
+    a batch rewrites only the buckets it touches.
     """
     searches = (dedupe_stream(stream, delay)
                 .filter((F.col("action") == F.lit(SEARCH)) & F.col("arg").isNotNull())
                 .select(trim_term(F.col("arg")).alias("term")))
     counts = searches.groupBy("term").agg(F.count(F.lit(1)).alias("n_actions"))
-    writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_overwrite_to(output))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(merge_into(output, ["term"]))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
