@@ -270,3 +270,18 @@ def export_catalog_json(catalog: DataFrame, output_path: str) -> None:
      .write.mode("overwrite")
      .option("ignoreNullFields", "false")
      .json(output_path))
+
+
+def read_valid_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Valid courses of a catalog stored as Parquet or as JSON-lines files.
+
+    ``fmt`` is ``"parquet"`` (a table with the catalog schema) or ``"json"``
+    (text files with one course object per line, checked as strictly as the
+    JSON-lines loader checks them).
+    """
+    if fmt == "parquet":
+        return valid_courses(read_catalog(spark, path))
+    if fmt == "json":
+        accepted, _ = split_course_lines(read_json_lines(spark, path))
+        return accepted
+    raise ValueError(f"unknown catalog format: {fmt!r}")

@@ -145,3 +145,12 @@ def test_read_folder_of_files(spark, tmp_path):
     from syllabus.sources.contents import contents_table, read_folder
     got = {r.path: r.text for r in contents_table(read_folder(spark, str(root))).collect()}
     assert got == {"a b.py": "hello\r\n", "가.md": "bom �", "sub dir/x%20y.txt": "x"}
+
+
+def test_read_valid_catalog_in_both_formats(spark, odd_dir):
+    parquet = catalog_src.read_valid_catalog(spark, f"{odd_dir}/courses.parquet", "parquet")
+    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), "export-both")
+    catalog_src.export_catalog_json(parquet, out)
+    assert spark_rows(catalog_src.read_valid_catalog(spark, out, "json")) == spark_rows(parquet)
+    with pytest.raises(ValueError):
+        catalog_src.read_valid_catalog(spark, out, "csv")
