@@ -190,3 +190,25 @@ def test_session_trace(spark, catalog):
         ("net", "a2", "a2", "ok"), ("net", "a3", "a3", "ok"), ("net", "a3", None, "no_results"),
         ("net", "a3", "a3", "ok"), ("empty", None, None, "no_assignments"),
         ("empty", None, None, "no_results"), ("net", "a1", "a1", "ok"), ("net", "a1", "a1", "ok")]
+
+
+def test_empty_catalog(spark):
+    empty = spark.createDataFrame([], CATALOG_SCHEMA)
+    totals = summary.catalog_totals(empty).collect()
+    assert [tuple(r) for r in totals] == [(0, 0)]
+    assert search.resolve_course(empty, "net").count() == 0
+    assert search.menu_status(empty, "api").count() == 0
+    assert summary.default_selection(empty).count() == 0
+    assert flatten.flatten_assignments(empty).count() == 0
+
+
+def test_invalid_courses_are_quarantined(spark):
+    from syllabus.sources.catalog import catalog_rejects, valid_courses
+    bad = [dict(COURSES[0], course_pos=10, code=None),
+           dict(COURSES[2], course_pos=11, assignments=[_a(None, None, preview={"label": "x", "path": None})]),
+           dict(COURSES[1], course_pos=12, assignments=None, summary=None)]
+    cat = spark.createDataFrame(COURSES + bad, CATALOG_SCHEMA)
+    assert sorted(r.course_pos for r in valid_courses(cat).collect()) == [0, 1, 2]
+    got = {r.course_pos: r.missing for r in catalog_rejects(cat).collect()}
+    assert got == {10: ["code"], 11: ["assignment.id", "assignment.title", "preview.path"],
+                   12: ["summary", "assignments"]}
