@@ -401,3 +401,29 @@ def final_page_state(catalog: DataFrame, replay: DataFrame, assignments: DataFra
         "menu", "assignment_pos", "detail_title", "detail_date", "detail_summary", "detail_tags",
         "run_blocks", "files", "preview_type", "preview_label", "preview_href",
         "preview_status", "preview_text")
+
+
+def course_engagement(catalog: DataFrame, replay_with_actions: DataFrame) -> DataFrame:
+    """Per course: sessions and actions spent on it, its searches and what they showed.
+
+    One row per valid course, zeros for courses nobody reached: ``n_sessions``
+    (distinct sessions with a replayed state on the course), ``n_actions``
+    (replayed actions that left the page on it), ``n_searches`` and
+    ``n_no_result_searches`` (search actions made on it, and those that left an
+    empty menu), ``n_assignments_shown`` (distinct assignment ids it showed).
+    One aggregation by course; Spark plans the two distinct counts with partial
+    aggregation, so a popular course does not gather its rows in one task.
+    """
+    is_search = (F.col("action") == F.lit(SEARCH)) & F.col("arg").isNotNull()
+    per_course = replay_with_actions.groupBy("course_pos").agg(
+        F.countDistinct("session_id").alias("n_sessions"),
+        F.count(F.lit(1)).alias("n_actions"),
+        F.count(F.when(is_search, 1)).alias("n_searches"),
+        F.count(F.when(is_search & (F.col("status") == "no_results"), 1))
+        .alias("n_no_result_searches"),
+        F.countDistinct("visible_id").alias("n_assignments_shown"))
+    out = catalog.select("course_pos").join(per_course, "course_pos", "left")
+    return out.select("course_pos", *[
+        F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+        for c in ("n_sessions", "n_actions", "n_searches", "n_no_result_searches",
+                  "n_assignments_shown")])

@@ -433,3 +433,9 @@ def final_page_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = flatten.flatten_assignments(cat)
     loaded = previews.attach_preview_text(previews.resolve_previews(rows), contents(spark, sf_dir))
     return sessions.final_page_state(cat, replay(spark, sf_dir), rows, loaded)
+
+
+def course_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per course: sessions, actions and searches spent on it, and what it showed."""
+    return sessions.course_engagement(valid_catalog(spark, sf_dir),
+                                      replay(spark, sf_dir, keep_actions=True))

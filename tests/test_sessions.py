@@ -193,3 +193,21 @@ def test_late_arrivals_with_tiny_chunks(spark, folder):
     from syllabus.plans.reference_sql import LATE_ARRIVALS
     got = spark_rows(late_arrivals(queries.actions(spark, folder), chunk_rows=5, count_chunk_rows=3))
     assert got == duckdb_rows(folder, LATE_ARRIVALS)
+
+
+def test_course_engagement(spark, folder, truth):
+    courses, sessions, _, by_key = truth
+    stats = {c["course_pos"]: [set(), 0, 0, 0, set()] for c in courses}
+    for sid, seqs in sessions.items():
+        for seq, action, arg in seqs:
+            r = by_key[(sid, seq)]
+            s = stats[r[2]]
+            s[0].add(sid)
+            s[1] += 1
+            if action == "search" and arg is not None:
+                s[2] += 1
+                s[3] += r[7] == "no_results"
+            if r[6] is not None:
+                s[4].add(r[6])
+    want = {(c, len(s[0]), s[1], s[2], s[3], len(s[4])) for c, s in stats.items()}
+    assert {tuple(r) for r in queries.course_engagement(spark, folder).collect()} == want
