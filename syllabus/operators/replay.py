@@ -19,8 +19,10 @@ How it runs on Spark:
   :func:`~syllabus.operators.scan.fill_forward`;
 * matches depend only on ``(course, term)``, so they are computed once per
   distinct pair from the course row and joined to the actions;
-* a course click or a valid pick sets the selection outright ("anchor"); only
-  searches between two anchors depend on the previous selection.  That chain
+* a course click, a valid pick, or a search whose matches all share one id
+  sets the selection outright ("anchor"); only searches between two anchors
+  depend on the previous selection, and a search matching every id of the
+  course cannot change it.  That chain
   is folded in order by a vectorised Python step over rows partitioned by
   ``(session, anchor)`` and sorted by ``seq``; it streams, so memory stays
   constant however long a chain is.
@@ -100,9 +102,11 @@ def match_lists(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
     courses = catalog.select(F.col("course_pos").alias("_cpos"),
                              F.col("id").alias("course_id"), "assignments")
     joined = pairs.join(courses, F.col("course_pos") == F.col("_cpos"), "left")
+    ids = matching_ids(F.col("assignments"), F.lower(F.col("term")))
     return joined.select(
-        "course_pos", "term", "course_id",
-        matching_ids(F.col("assignments"), F.lower(F.col("term"))).alias("match_ids"))
+        "course_pos", "term", "course_id", ids.alias("match_ids"),
+        F.size(F.array_distinct(ids)).alias("n_distinct_matches"),
+        F.size(F.array_distinct(F.col("assignments.id"))).alias("n_distinct_ids"))
 
 
 def _fold_selection(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,14 +201,21 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
     pick = F.when(_is(SELECT_ASSIGNMENT) & F.col("arg").rlike(r"^[0-9]+$"),
                   F.expr("try_cast(arg as bigint)"))
     valid_pick = pick.isNotNull() & (pick < n)
+    # A search whose matches all share one id selects it whatever came before,
+    # so it starts a new run just like a click or a valid pick.
+    single = _is(SEARCH) & (F.col("n_distinct_matches") == 1)
     anchor_ev = (F.when(_is(SELECT_COURSE), F.struct(F.col("seq").alias("s"), F.get(ids, 0).alias("v")))
                  .when(valid_pick, F.struct(F.col("seq").alias("s"),
-                                            F.get(ids, pick.cast("int")).alias("v"))))
+                                            F.get(ids, pick.cast("int")).alias("v")))
+                 .when(single, F.struct(F.col("seq").alias("s"), F.get(ids, 0).alias("v"))))
+    # The selection is always one of the course's ids, so a search matching
+    # every id of the course cannot change it and needs no fold step.
+    covers_all = F.col("n_distinct_matches") == F.col("n_distinct_ids")
     state = state.select(
         "session_id", "seq", "action", "arg", "course_pos", "course_id", "term", "_start_sel",
         n.cast("int").alias("n_matches"),
         anchor_ev.alias("_anchor_ev"),
-        F.when(_is(SEARCH) & (n > 0), ids).alias("search_ids"))
+        F.when(_is(SEARCH) & (n > 0) & ~covers_all & ~single, ids).alias("search_ids"))
 
     anchored = fill_forward(state, ["session_id"], "seq", ["_anchor_ev"], chunk_rows=chunk_rows)
     fold_in = anchored.select(
