@@ -19,7 +19,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,43 +67,36 @@ class TokenCache:
 
     def __init__(self, path: str):
         self.full = Tokenizer.from_file(path)
-        # Plain lower-case letters need no more than the merges.
-        self.merges = Tokenizer(self.full.model)
+        self.merges = self.full.model
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.edge = np.zeros(1 << 14, np.int64)
-
-    def _add(self, keys: list[int], texts: list[str]) -> None:
-        plain = [t.isascii() and t.isalpha() for t in texts]
-        groups = [iter(tokenizer.encode_batch([t for t, p in zip(texts, plain) if p == kind],
-                                              add_special_tokens=False))
-                  for kind, tokenizer in ((False, self.full), (True, self.merges))]
-        for key, kind in zip(keys, plain):
-            ids, slot = next(groups[kind]).ids, len(self.known)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            if slot + 2 > len(self.edge):
-                self.edge = np.concatenate([self.edge, np.zeros_like(self.edge)])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.known[key], self.edge[slot + 1] = slot, self.used
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # by key
+        self.ids, self.edge = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # by slot
+
+    def _add(self, keys: np.ndarray, texts: list[str]) -> None:
+        # Plain lower-case letters need no more than the merges.
+        found = [[x.id for x in self.merges.tokenize(text)] if text.isascii() and text.isalpha()
+                 else self.full.encode(text, add_special_tokens=False).ids for text in texts]
+        slots = np.arange(len(keys), dtype=np.int32) + np.int32(len(self.edge) - 1)
+        self.edge = np.append(self.edge, self.edge[-1] + np.cumsum([len(x) for x in found]))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.slots = np.insert(self.keys, at, keys), np.insert(self.slots, at, slots)
 
     def tokens(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of a block of texts, each text followed by id 0, and the texts' bounds."""
-        if len(self.known) > CACHE_ENTRIES:
+        if len(self.keys) > CACHE_ENTRIES:
             self.clear()
         part = Fragments(data, bounds)
         keys, at, inverse = np.unique(part.hashes(), return_index=True, return_inverse=True)
-        listed = keys.tolist()
-        new = [i for i, key in enumerate(listed) if key not in self.known]
-        if new:
-            self._add([listed[i] for i in new], [
-                part.data[part.start[at[i]]:part.end[at[i]]].tobytes().decode() for i in new])
-        slot = np.fromiter(map(self.known.get, listed, repeat(0)), np.int64, len(listed))[inverse]
+        new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        if len(new):
+            whole = part.data.tobytes()
+            self._add(keys[new], [whole[a:b].decode() for a, b in zip(
+                part.start[at[new]].tolist(), part.end[at[new]].tolist())])
+        slot = self.slots[np.searchsorted(self.keys, keys)][inverse]
         count = self.edge[slot + 1] - self.edge[slot]
         running = np.concatenate([[0], np.cumsum(count)])
         ends = running[part.first] + np.arange(len(bounds))
