@@ -169,10 +169,11 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     texts = row.select("key", "row.text")
     runs = texts.filter("text is not null").mapInArrow(_find_runs(length), f"key bigint, {RUN}")
 
-    anchors = (runs.groupBy("anchor")
-               .agg(F.count("*").alias("n"), F.min("context").alias("lo"),
-                    F.max("context").alias("hi"))
-               .filter("n > 1").selectExpr("anchor", "lo = hi as alike"))
+    # Sums are written before they are joined, so that Spark can split a common key's rows.
+    anchors = staging.save(runs.groupBy("anchor")
+                           .agg(F.count("*").alias("n"), F.min("context").alias("lo"),
+                                F.max("context").alias("hi"))
+                           .filter("n > 1").selectExpr("anchor", "lo = hi as alike"))
     shared = staging.save(runs.join(anchors, "anchor"))
 
     contexts = (shared.filter("not alike").groupBy("anchor", "context")
@@ -186,10 +187,11 @@ def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
         texts.join(listed, "key").select("text", "runs").mapInArrow(
             _extend_runs(length),
             "anchor bigint, context bigint, n bigint, step int, window bigint").distinct())
-    repeated = windows.groupBy("anchor", "window").agg(F.sum("n").alias("n")).filter("n > 1")
-    bits = (windows.join(repeated.select("anchor", "window"), ["anchor", "window"])
-            .groupBy("anchor", "context")
-            .agg(F.bit_or(F.expr("shiftleft(1L, step)")).alias("bits")))
+    repeated = staging.save(windows.groupBy("anchor", "window").agg(F.sum("n").alias("n"))
+                            .filter("n > 1").select("anchor", "window"))
+    bits = staging.save(windows.join(repeated, ["anchor", "window"])
+                        .groupBy("anchor", "context")
+                        .agg(F.bit_or(F.expr("shiftleft(1L, step)")).alias("bits")))
     partly = shared.filter("not alike").join(bits, ["anchor", "context"]).select(
         "key", "first", "bits")
     fully = shared.filter("alike").selectExpr("key", "first", "shiftleft(1L, windows) - 1 as bits")
