@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus.llm import mixing, near_duplicates, packing, quality, repeats
+from syllabus.llm import mixing, near_duplicates, packing, quality, repeats, sharding
+from syllabus.llm.embedding_duplicates import embedding_groups
+from syllabus.llm.staging import Staging
 
 QUALITY_THRESHOLD = 0.3
 
@@ -75,3 +77,22 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").withColumn("domain", source_domain(F.col("source")))
     return mixing.mix_sources(docs, mixture_weights()).select(
         "doc_id", "domain", "lang", "source", "epoch")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of equal numbers of rows, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = Staging(spark, "documents").save(read(spark, folder, "documents").select(
+        F.col("doc_id").alias("id"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.unhex(F.md5(text)).alias("digest")))
+    first = docs.groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1")
+    links = docs.join(first, "digest").select(F.col("id").alias("a"), "b")
+    return sharding.balanced_shards(docs.drop("digest"), links, shards=8).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+        F.col("slot").cast("bigint"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near duplicates: how many, their group, and whether it is the one to keep."""
+    groups = embedding_groups(read(spark, folder, "embeddings"), cosine=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
