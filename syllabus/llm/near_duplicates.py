@@ -10,8 +10,8 @@ Registers are combined to bands, and texts that share a band are candidates.  A
 needs the exact Jaccard similarity of the two shingle sets to reach the threshold.
 
 A bucket of texts that share a band is never expanded into pairs.  All its members are
-compared with its leader, which then leaves; this repeats with up to ``LEADERS`` leaders
-at a time until the rest of the bucket is known to belong to one group.  So every pair of
+compared with its leader, which then leaves; this repeats, with ``MORE_LEADERS`` times as
+many leaders each time, until the rest of the bucket is known to belong to one group.  So every pair of
 a bucket is either compared or already grouped.
 """
 
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 REGISTERS = 256
 BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
-LEADERS = 16
+MORE_LEADERS = 16
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -175,16 +175,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         similar = (pairs.join(sets.selectExpr("id as a", "shingles as left"), "a")
                    .join(sets.selectExpr("id as b", "shingles as right"), "b")
                    .filter(jaccard("left", "right") >= threshold).select("a", "b"))
-        links = staging.save(links.unionByName(similar))
-        groups = connected_components(links, staging).withColumnRenamed("component", "found")
-        left = (rest.join(seats.selectExpr("band", "lead.id as id"), ["band", "id"], "left_anti")
-                .join(groups, "id", "left")
-                .select("band", "id", F.coalesce("found", "id").alias("group_id")))
+        similar = staging.save(similar)
+        left = rest.join(seats.selectExpr("band", "lead.id as id"), ["band", "id"], "left_anti")
+        if not similar.isEmpty():
+            links = links.unionByName(similar)
+            groups = connected_components(links, staging).withColumnRenamed("component", "found")
+            left = left.join(groups, "id", "left").select(
+                "band", "id", F.coalesce("found", "id").alias("group_id"))
         undecided = left.groupBy("band").agg(
             F.min("group_id").alias("lo"), F.max("group_id").alias("hi")).filter("lo < hi")
         following = staging.save(left.join(undecided.select("band"), "band"))
         staging.drop(rest)
-        rest, leaders = following, LEADERS
+        rest, leaders = following, leaders * MORE_LEADERS
     groups = connected_components(links, staging)
     return (docs.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("group_id")))

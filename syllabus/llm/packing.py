@@ -34,6 +34,8 @@ from syllabus.llm.words import WHITE_SPACE, Words, blocks
 SEQUENCE = 2048
 SIZES = 40
 CACHE_ENTRIES = 1_500_000
+# Larger blocks than elsewhere, so that each distinct fragment is looked up less often.
+BLOCK_BYTES = 2 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -117,7 +119,7 @@ def _cut(path: str, capacity: int):
         _caches[path] = cache
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for lo, hi, data, bounds in blocks(batch.column("text")):
+            for lo, hi, data, bounds in blocks(batch.column("text"), BLOCK_BYTES):
                 ids, ends = cache.tokens(data, bounds)
                 texts = {}
                 whole = data.tobytes()

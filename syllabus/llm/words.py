@@ -16,7 +16,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Texts are handled together up to this many bytes; a longer text is handled alone.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
@@ -43,7 +43,7 @@ def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         steps = np.ones((2, size), np.uint64)
         steps[0, 1:], steps[1, 1:] = base, pow(base, -1, 1 << 64)
         known = tuple(np.cumprod(steps, axis=1))
-        if size <= 4 * BLOCK_BYTES:
+        if size <= 8 * BLOCK_BYTES:
             _powers[base] = known
     return known
 
