@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from syllabus.llm import mixing, near_duplicates, packing, quality, repeats, sharding
 from syllabus.llm.embedding_duplicates import embedding_groups
+from syllabus.llm.neighbours import nearest_neighbours
 from syllabus.llm.staging import Staging
 
 QUALITY_THRESHOLD = 0.3
@@ -96,3 +97,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's near duplicates: how many, their group, and whether it is the one to keep."""
     groups = embedding_groups(read(spark, folder, "embeddings"), cosine=0.9)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every vector whose id is divisible by 50."""
+    return nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
