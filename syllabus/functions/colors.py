@@ -21,8 +21,8 @@ def _hex6(accent: Column) -> Column:
     hex digits, and three are doubled.
     """
     digits = F.regexp_replace(accent, r"^([^#]*)#", "$1")
-    return (F.when(digits.rlike(r"^[0-9a-fA-F]{6}$"), digits)
-            .when(digits.rlike(r"^[0-9a-fA-F]{3}$"),
+    return (F.when(digits.rlike(r"^[0-9a-fA-F]{6}\z"), digits)
+            .when(digits.rlike(r"^[0-9a-fA-F]{3}\z"),
                   F.regexp_replace(digits, "(.)", "$1$1")))
 
 

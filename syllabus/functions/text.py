@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # line feed, vertical tab, form feed, carriage return, every Unicode space
 # separator (Zs), line and paragraph separators, and the byte-order mark.
 TRIM_CLASS = r"[\t-\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
-_TRIM_PATTERN = rf"^{TRIM_CLASS}+|{TRIM_CLASS}+$"
+_TRIM_PATTERN = rf"^{TRIM_CLASS}+|{TRIM_CLASS}+\z"
 
 
 def trim_term(col: Column | str) -> Column:

@@ -198,7 +198,7 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
 
     ids = F.col("match_ids")
     n = F.coalesce(F.size(ids), F.lit(0))
-    pick = F.when(_is(SELECT_ASSIGNMENT) & F.col("arg").rlike(r"^[0-9]+$"),
+    pick = F.when(_is(SELECT_ASSIGNMENT) & F.col("arg").rlike(r"^[0-9]+\z"),
                   F.expr("try_cast(arg as bigint)"))
     valid_pick = pick.isNotNull() & (pick < n)
     # A search whose matches all share one id selects it whatever came before,

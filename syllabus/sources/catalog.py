@@ -183,6 +183,19 @@ def json_types_ok(v: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def is_one_value(line: Column) -> Column:
+    """Whether a text is one complete JSON value with nothing after it.
+
+    The parser stops at the end of the first value.  Text behind it breaks the line when
+    it stands inside an array, or else inside an object.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
+                              "$", "array<variant>")
+    fields = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))),
+                               "$", "map<string,variant>")
+    return F.coalesce((F.size(items) == 1) & (F.size(fields) == 1), F.lit(False))
+
+
 def parse_course_lines(lines: DataFrame) -> DataFrame:
     """Parse and check every line; adds ``ok`` and the typed ``course`` struct.
 
@@ -197,7 +210,7 @@ def parse_course_lines(lines: DataFrame) -> DataFrame:
     )
     typed = parsed.select(
         "line_no", "line",
-        json_types_ok(F.col("_v")).alias("_types_ok"),
+        (json_types_ok(F.col("_v")) & is_one_value(F.col("line"))).alias("_types_ok"),
         F.from_json("line", CATALOG_SCHEMA, {"mode": "PERMISSIVE"}).alias("course"),
     )
     course_ok = F.col("_types_ok") & F.col("course").isNotNull()

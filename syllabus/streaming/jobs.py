@@ -6,10 +6,10 @@ sources replay only uncommitted files, and each sink is exactly-once (the file
 sink commits through its metadata log; ``foreachBatch`` writers overwrite what
 a batch id produces, so a retried batch writes the same result again).
 
-Duplicated deliveries are identical rows with the same ``received_at``, and
-rows arrive in ``received_at`` order, so deduplication keys are kept only for a
-watermark delay on ``received_at``; the state stays bounded however long the
-stream runs.
+Rows may arrive days late and copies at any time, so deduplication remembers every
+``(session_id, seq)`` and drops nothing else.  Its state grows with the number of
+actions; use the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``)
+for long streams, which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ from syllabus.session import materialize
 from syllabus.sources.contents import decode_text
 from syllabus.streaming.replay_store import ReplayStore
 
-# How long a delivered (session_id, seq) is remembered to drop later copies.
-DEDUPE_DELAY = "1 day"
-
 
 def read_action_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,10 +44,9 @@ def read_blob_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def dedupe_stream(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated ``(session_id, seq)`` deliveries with bounded state."""
-    return (stream.withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(["session_id", "seq"]))
+def dedupe_stream(stream: DataFrame) -> DataFrame:
+    """Drop repeated ``(session_id, seq)`` deliveries, however late they arrive."""
+    return stream.dropDuplicates(["session_id", "seq"])
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -62,10 +58,9 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def clean_interactions_stream(stream: DataFrame, output: str, checkpoint: str,
-                              available_now: bool = True, interval: str | None = None,
-                              delay: str = DEDUPE_DELAY) -> StreamingQuery:
+                              available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Write each session action once to a Parquet table, with ``known``."""
-    cleaned = dedupe_stream(stream, delay).select(
+    cleaned = dedupe_stream(stream).select(
         "session_id", "seq", "action", "arg", "event_time", "received_at",
         F.col("action").isin(KNOWN_ACTIONS).alias("known"))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
@@ -102,8 +97,7 @@ def merge_into(path: str, keys: list[str], n_buckets: int = 64):
 
 
 def search_term_counts_stream(stream: DataFrame, output: str, checkpoint: str,
-                              available_now: bool = True, interval: str | None = None,
-                              delay: str = DEDUPE_DELAY) -> StreamingQuery:
+                              available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep a table of searches per trimmed term, counting each action once.
 
     The aggregation state holds one running count per term; in update mode a
@@ -111,7 +105,7 @@ def search_term_counts_stream(stream: DataFrame, output: str, checkpoint: str,
     merged into the term table (partitioned by a hash bucket of the term), so
     a batch rewrites only the buckets it touches.
     """
-    searches = (dedupe_stream(stream, delay)
+    searches = (dedupe_stream(stream)
                 .filter((F.col("action") == F.lit(SEARCH)) & F.col("arg").isNotNull())
                 .select(trim_term(F.col("arg")).alias("term")))
     counts = searches.groupBy("term").agg(F.count(F.lit(1)).alias("n_actions"))
