@@ -56,10 +56,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, Column], share: float = 0.6,
     have no words take no budget and are left out.  Rows that are equal in ``doc_id`` and
     ``text`` are read together.
     """
-    staging, levels = Staging(docs.sparkSession, "mixing"), list(weights)
+    staging, names = Staging(docs.sparkSession, "mixing"), list(weights)
+    levels = [f"level_{i}" for i in range(len(names))]
     rows = docs.select(
         F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"),
-        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in levels])
+        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(level)
+          for name, level in zip(names, levels)])
     slim = staging.save(rows.select(*levels, "key", F.coalesce(F.regexp_count(
         "row.text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("words")).filter("words > 0"))
     leaves = staging.save(slim.groupBy(*levels).agg(F.sum("words").alias("available")))
@@ -68,15 +70,21 @@ def mix_sources(docs: DataFrame, weights: dict[str, Column], share: float = 0.6,
     def small(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if number <= BROADCAST_LEAVES else table
 
+    # The weights speak of the tree's own column names, so they are worked out beside them.
+    tree = leaves.select(*[F.col(level).alias(name) for name, level in zip(names, levels)])
+    leaves = staging.save(leaves.join(tree.select(
+        *[F.col(name).alias(level) for name, level in zip(names, levels)],
+        *[F.greatest(F.coalesce(weights[name].cast("double"), F.lit(0.0)), F.lit(0.0))
+          .alias(f"weight_{level}") for name, level in zip(names, levels)]), levels))
     given = None
     for depth, level in enumerate(levels):
         above = levels[:depth]
         nodes = leaves.groupBy(*above, level).agg(
-            (F.sum("available") * float(max_epochs)).alias("capacity"))
+            (F.sum("available") * float(max_epochs)).alias("capacity"),
+            F.max(f"weight_{level}").alias("weight"))
         nodes = (nodes.withColumn("budget", F.lit(share * (total or 0))) if given is None else
                  nodes.join(given.select(*above, F.col("share").alias("budget")), above))
-        given = divide(nodes.withColumn("weight", F.greatest(
-            F.coalesce(weights[level].cast("double"), F.lit(0.0)), F.lit(0.0))), above)
+        given = divide(nodes, above)
     targets = staging.save(
         given.join(leaves, levels).withColumn("budget", F.floor(F.col("share") + 1e-6))
         .select(*levels, F.expr("budget div available").alias("epochs"),
