@@ -10,9 +10,12 @@ Registers are combined to bands, and texts that share a band are candidates.  A
 needs the exact Jaccard similarity of the two shingle sets to reach the threshold.
 
 A bucket of texts that share a band is never expanded into pairs.  All its members are
-compared with its leader, which then leaves; this repeats, with ``MORE_LEADERS`` times as
-many leaders each time, until the rest of the bucket is known to belong to one group.  So every pair of
-a bucket is either compared or already grouped.
+compared with its leader, which then leaves; this repeats with more leaders at a time,
+until no two members that are left could be linked and not be in one group yet.
+
+What could be linked follows from the shingles that a text has to itself, since they count
+against every partner.  A family of copies that were each edited a little too much has no
+links inside, but needs no comparisons either: every edit leaves shingles of its own.
 """
 
 from __future__ import annotations
@@ -21,9 +24,8 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from syllabus.llm.components import connected_components
 from syllabus.llm.staging import Staging
@@ -117,24 +119,53 @@ def _shingle_sets(batches):
         for lo, hi, data, bounds in blocks(batch.column("text")):
             hashes, rows, _ = shingles(data, bounds)
             found, row, _ = counted(hashes, rows)
-            short = (found >> np.uint64(32)).astype(np.uint32)
-            order = np.lexsort((short, row))
+            order = np.argsort(row, kind="stable")
             edge = np.searchsorted(row[order], np.arange(hi - lo + 1))
-            short = short[order]
-            yield pa.RecordBatch.from_arrays([ids[lo:hi], pa.array(
-                [short[a:b].tobytes() for a, b in zip(edge[:-1], edge[1:])], pa.binary())],
+            yield pa.RecordBatch.from_arrays([ids[lo:hi], pa.ListArray.from_arrays(
+                pa.array(edge, pa.int32()), pa.array(found[order].view(np.int64)))],
                 ["id", "shingles"])
 
 
-@F.arrow_udf(DoubleType())
-def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Jaccard similarity of two sets, each the bytes of its sorted 32-bit members."""
-    out = np.zeros(len(left))
-    for i, pair in enumerate(zip(left.to_pylist(), right.to_pylist())):
-        a, b = (np.frombuffer(x, np.uint32) for x in pair)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out[i] = both / max(1, len(a) + len(b) - both)
-    return pa.array(out)
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """For each set its ``size`` and how many ``own`` shingles are in no other set."""
+    own = (sets.select("id", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+           .filter("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+    return sets.select("id", F.size("shingles").alias("size")).join(own, "id", "left").fillna(0, ["own"])
+
+
+def may_link(threshold: float) -> Column:
+    """Whether a text and a leader can be as similar as ``threshold``.
+
+    At most the shingles that are not a text's own are common to both; all shingles of one
+    and the own ones of the other are in the union.
+    """
+    common = F.least(F.expr("size - own"), F.expr("lead.size - lead.own"))
+    union = F.greatest(F.expr("size + lead.own"), F.expr("lead.size + own"))
+    return common >= threshold * union
+
+
+def open_members(rest: DataFrame, threshold: float) -> DataFrame:
+    """Members that may still have a link to another group in their bucket.
+
+    Of two texts, let ``r`` and ``s`` be their shares of own shingles, ``r`` the smaller.
+    Their similarity is at most ``(1 - r) / (1 + s)``, and at most ``1 - s``.
+    """
+    share = F.try_divide("own", "size")
+    rest = rest.filter(1 - share >= threshold)
+    buckets = rest.groupBy("band").agg(
+        F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.min(share).alias("least"))
+    return (rest.join(buckets.filter("lo < hi").select("band", "least"), "band")
+            .filter(1 - F.col("least") >= threshold * (1 + share)).drop("least"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets have at least this Jaccard similarity."""
+    common = F.size(F.array_intersect("left", "right"))
+    return (pairs.join(sets.selectExpr("id as a", "shingles as left"), "a")
+            .join(sets.selectExpr("id as b", "shingles as right"), "b")
+            .filter(common >= threshold * (F.size("left") + F.size("right") - common))
+            .select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -158,33 +189,33 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     buckets = equal.select("id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    rest = staging.save(buckets.join(shared.filter("lo < hi").select("band"), "band")
-                        .withColumn("group_id", F.col("id")))
+    buckets = staging.save(buckets.join(shared.filter("lo < hi").select("band"), "band"))
     sets = staging.save(texts.withColumnRenamed("doc_id", "id")
-                        .join(rest.select("id").distinct(), "id").dropDuplicates(["id"])
-                        .mapInArrow(_shingle_sets, "id bigint, shingles binary"))
+                        .join(buckets.select("id").distinct(), "id").dropDuplicates(["id"])
+                        .mapInArrow(_shingle_sets, "id bigint, shingles array<bigint>"))
+    rest = staging.save(open_members(
+        buckets.join(own_shingles(sets), "id").withColumn("group_id", F.col("id")), threshold))
+    staging.drop(buckets)
 
     links, leaders = members.selectExpr("doc_id as a", "id as b"), 1
     while not rest.isEmpty():
-        # Members are dealt to as many seats as there may be leaders; the first of each leads.
+        # Members are dealt to as many seats as there may be leaders.  The one with the
+        # smallest share of own shingles leads, as it is the likeliest to have links.
         seats = rest.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(leaders)).alias("seat")).agg(
-            F.min(F.struct("id", "group_id")).alias("lead"))
+            F.min_by(F.struct("id", "group_id", "size", "own"),
+                     F.struct(F.try_divide("own", "size"), "id")).alias("lead"))
         pairs = (rest.join(seats, "band").filter("group_id <> lead.group_id")
+                 .filter(may_link(threshold))
                  .select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b"))
                  .distinct())
-        similar = (pairs.join(sets.selectExpr("id as a", "shingles as left"), "a")
-                   .join(sets.selectExpr("id as b", "shingles as right"), "b")
-                   .filter(jaccard("left", "right") >= threshold).select("a", "b"))
-        similar = staging.save(similar)
+        similar = staging.save(similar_pairs(pairs, sets, threshold))
         left = rest.join(seats.selectExpr("band", "lead.id as id"), ["band", "id"], "left_anti")
         if not similar.isEmpty():
             links = links.unionByName(similar)
             groups = connected_components(links, staging).withColumnRenamed("component", "found")
-            left = left.join(groups, "id", "left").select(
-                "band", "id", F.coalesce("found", "id").alias("group_id"))
-        undecided = left.groupBy("band").agg(
-            F.min("group_id").alias("lo"), F.max("group_id").alias("hi")).filter("lo < hi")
-        following = staging.save(left.join(undecided.select("band"), "band"))
+            left = left.join(groups, "id", "left").withColumn(
+                "group_id", F.coalesce("found", "id")).drop("found")
+        following = staging.save(open_members(left, threshold))
         staging.drop(rest)
         rest, leaders = following, leaders * MORE_LEADERS
     groups = connected_components(links, staging)

@@ -64,6 +64,25 @@ def test_near_duplicates_share_a_group(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_families_of_edited_copies_are_grouped_by_their_links(spark):
+    draw, base, rows = random.Random(8), words(8, 150), []
+    for i in range(90):
+        copy = list(base)
+        for _ in range(i % 6):
+            copy[draw.randrange(150)] = f"edit{draw.randrange(400)}"
+        rows.append((i, " ".join(copy)))
+    sets = [{tuple(t.split()[j:j + 5]) for j in range(146)} for _, t in rows]
+    group = list(range(90))
+    for a in range(90):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, kept = max(group[a], group[b]), min(group[a], group[b])
+                group = [kept if g == old else g for g in group]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 60
+
+
 def test_sequences_hold_every_token_once(docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
