@@ -15,12 +15,15 @@ until no two members that are left could be linked and not be in one group yet.
 
 What could be linked follows from the shingles that a text has to itself, since they count
 against every partner.  A family of copies that were each edited a little too much has no
-links inside, but needs no comparisons either: every edit leaves shingles of its own.
+links inside, but needs no comparisons either: every edit leaves shingles of its own.  Of
+the others, only pairs whose whole sketches agree about as often as a link needs have their
+shingle sets compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,9 @@ REGISTERS = 256
 BAND_ROWS = 6
 BANDS = REGISTERS // BAND_ROWS
 MORE_LEADERS = 16
+# Bits kept of each register, and how many standard deviations an estimate may be too low.
+MARK_BITS = 2
+TOLERANCE = 5
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -97,6 +103,18 @@ def bands(owner: np.ndarray) -> np.ndarray:
     return mix((grid * factors).sum(2, dtype=np.uint64) + mix(np.arange(BANDS)))
 
 
+def marks(owner: np.ndarray) -> np.ndarray:
+    """The last bits of all registers of each text, packed into 64-bit numbers."""
+    planes = [np.packbits((owner >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+              for i in range(MARK_BITS)]
+    return np.concatenate(planes, axis=1)
+
+
+def _lists(grid: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(grid.ravel()), grid.shape[1]).cast(
+        pa.list_(pa.int64()))
+
+
 def _sketch_texts(batches):
     for batch in batches:
         ids = batch.column("doc_id")
@@ -104,13 +122,13 @@ def _sketch_texts(batches):
             hashes, rows, whole = shingles(data, bounds)
             size = np.bincount(rows, minlength=hi - lo)
             found, row, counts = counted(hashes, rows)
-            keys = bands(sketch(found, row, 1 + np.log(counts), hi - lo)).view(np.int64)
+            owner = sketch(found, row, 1 + np.log(counts), hi - lo)
             total = np.zeros(hi - lo, np.uint64)
             np.add.at(total, rows, mix(hashes))
             yield pa.RecordBatch.from_arrays([
                 ids[lo:hi], pa.array(whole.view(np.int64)), pa.array((total + mix(size)).view(np.int64)),
-                pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS)
-                .cast(pa.list_(pa.int64()))], ["doc_id", "whole", "total", "bands"])
+                _lists(bands(owner).view(np.int64)), _lists(marks(owner))],
+                ["doc_id", "whole", "total", "bands", "marks"])
 
 
 def _shingle_sets(batches):
@@ -145,6 +163,19 @@ def may_link(threshold: float) -> Column:
     return common >= threshold * union
 
 
+def sketches_agree(threshold: float) -> Column:
+    """Whether the sketches of a text and a leader leave room for that similarity.
+
+    Registers with the same shingle have the same marks; others have by chance at times.
+    """
+    size = REGISTERS // 64
+    differ = " + ".join("bit_count({})".format(" | ".join(
+        f"(marks[{i}] ^ lead.marks[{i}])" for i in range(word, MARK_BITS * size, size)))
+        for word in range(size))
+    chance = (1 - threshold) * (1 - 0.5 ** MARK_BITS)
+    return F.expr(differ) <= REGISTERS * chance + TOLERANCE * math.sqrt(REGISTERS * chance * (1 - chance))
+
+
 def open_members(rest: DataFrame, threshold: float) -> DataFrame:
     """Members that may still have a link to another group in their bucket.
 
@@ -180,10 +211,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     texts = docs.filter("length(text) > 0")
     sketches = staging.save(texts.mapInArrow(
-        _sketch_texts, "doc_id bigint, whole bigint, total bigint, bands array<bigint>"))
+        _sketch_texts, "doc_id bigint, whole bigint, total bigint, bands array<bigint>, marks array<bigint>"))
     # Texts with the same words: one of them stands for all.
     equal = staging.save(sketches.groupBy("whole", "total").agg(
-        F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")))
+        F.min("doc_id").alias("id"), F.min_by(F.struct("bands", "marks"), "doc_id").alias("sketch"))
+        .select("whole", "total", "id", "sketch.*"))
     members = sketches.join(equal.select("whole", "total", "id"), ["whole", "total"]).select(
         "doc_id", "id")
 
@@ -194,7 +226,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                         .join(buckets.select("id").distinct(), "id").dropDuplicates(["id"])
                         .mapInArrow(_shingle_sets, "id bigint, shingles array<bigint>"))
     rest = staging.save(open_members(
-        buckets.join(own_shingles(sets), "id").withColumn("group_id", F.col("id")), threshold))
+        buckets.join(own_shingles(sets), "id").withColumn("group_id", F.col("id")), threshold)
+        .join(equal.select("id", "marks"), "id"))
     staging.drop(buckets)
 
     links, leaders = members.selectExpr("doc_id as a", "id as b"), 1
@@ -202,10 +235,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         # Members are dealt to as many seats as there may be leaders.  The one with the
         # smallest share of own shingles leads, as it is the likeliest to have links.
         seats = rest.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(leaders)).alias("seat")).agg(
-            F.min_by(F.struct("id", "group_id", "size", "own"),
+            F.min_by(F.struct("id", "group_id", "size", "own", "marks"),
                      F.struct(F.try_divide("own", "size"), "id")).alias("lead"))
         pairs = (rest.join(seats, "band").filter("group_id <> lead.group_id")
-                 .filter(may_link(threshold))
+                 .filter(may_link(threshold) & sketches_agree(threshold))
                  .select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b"))
                  .distinct())
         similar = staging.save(similar_pairs(pairs, sets, threshold))
