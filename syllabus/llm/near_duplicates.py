@@ -190,6 +190,23 @@ def open_members(rest: DataFrame, threshold: float) -> DataFrame:
             .filter(1 - F.col("least") >= threshold * (1 + share)).drop("least"))
 
 
+def leader_pairs(rest: DataFrame, condition: Column) -> DataFrame:
+    """Members and leaders of other groups in the same bucket, each pair once.
+
+    Two texts may meet in several buckets, and each may lead there.  They are paired in the
+    first of these buckets, so that a pair is not made again for every one of them.
+    """
+    texts = rest.groupBy("id", "group_id", "size", "own", "marks").agg(
+        F.collect_set("band").alias("bands"),
+        F.collect_set(F.when(F.col("leads"), F.col("band"))).alias("led"))
+    leads = texts.select(F.struct("*").alias("lead")).select("lead", F.explode("lead.led").alias("band"))
+    return (texts.withColumn("band", F.explode("bands")).join(leads, "band")
+            .filter("group_id <> lead.group_id").filter(condition)
+            .filter("id < lead.id or not arrays_overlap(lead.bands, led)")
+            .filter("band = array_min(array_intersect(bands, lead.led))")
+            .select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b")))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets have at least this Jaccard similarity."""
     common = F.size(F.array_intersect("left", "right"))
@@ -232,24 +249,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     links, leaders = members.selectExpr("doc_id as a", "id as b"), 1
     while not rest.isEmpty():
+        written = rest
         # Members are dealt to as many seats as there may be leaders.  The one with the
         # smallest share of own shingles leads, as it is the likeliest to have links.
         seats = rest.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(leaders)).alias("seat")).agg(
-            F.min_by(F.struct("id", "group_id", "size", "own", "marks"),
-                     F.struct(F.try_divide("own", "size"), "id")).alias("lead"))
-        pairs = (rest.join(seats, "band").filter("group_id <> lead.group_id")
-                 .filter(may_link(threshold) & sketches_agree(threshold))
-                 .select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b"))
-                 .distinct())
+            F.min_by("id", F.struct(F.try_divide("own", "size"), "id")).alias("id"))
+        rest = rest.join(seats.select("band", "id", F.lit(True).alias("leads")), ["band", "id"], "left")
+        pairs = leader_pairs(rest, may_link(threshold) & sketches_agree(threshold))
         similar = staging.save(similar_pairs(pairs, sets, threshold))
-        left = rest.join(seats.selectExpr("band", "lead.id as id"), ["band", "id"], "left_anti")
+        left = rest.filter("leads is null").drop("leads")
         if not similar.isEmpty():
             links = links.unionByName(similar)
             groups = connected_components(links, staging).withColumnRenamed("component", "found")
             left = left.join(groups, "id", "left").withColumn(
                 "group_id", F.coalesce("found", "id")).drop("found")
         following = staging.save(open_members(left, threshold))
-        staging.drop(rest)
+        staging.drop(written)
         rest, leaders = following, leaders * MORE_LEADERS
     groups = connected_components(links, staging)
     return (docs.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("id"), "left")
