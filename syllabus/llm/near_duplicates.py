@@ -247,7 +247,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .join(equal.select("id", "marks"), "id"))
     staging.drop(buckets)
 
-    links, leaders = members.selectExpr("doc_id as a", "id as b"), 1
+    links, groups, leaders = members.selectExpr("doc_id as a", "id as b"), None, 1
     while not rest.isEmpty():
         written = rest
         # Members are dealt to as many seats as there may be leaders.  The one with the
@@ -259,13 +259,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         similar = staging.save(similar_pairs(pairs, sets, threshold))
         left = rest.filter("leads is null").drop("leads")
         if not similar.isEmpty():
-            links = links.unionByName(similar)
-            groups = connected_components(links, staging).withColumnRenamed("component", "found")
+            groups = connected_components(links.unionByName(similar), staging)
+            # Groups replace the links that made them, so later rounds have short ways to go.
+            links = groups.selectExpr("id as a", "component as b")
             left = left.join(groups, "id", "left").withColumn(
-                "group_id", F.coalesce("found", "id")).drop("found")
+                "group_id", F.coalesce("component", "id")).drop("component")
         following = staging.save(open_members(left, threshold))
         staging.drop(written)
         rest, leaders = following, leaders * MORE_LEADERS
-    groups = connected_components(links, staging)
+    if groups is None:
+        groups = connected_components(links, staging)
     return (docs.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("group_id")))
