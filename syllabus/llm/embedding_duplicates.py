@@ -1,11 +1,13 @@
 """Groups of embeddings that point almost the same way.
 
-Each pass hashes every vector to the signs of its products with random directions and
-sorts all vectors by those signs, one after another.  Vectors with a small angle between
-them share the first signs often, so they come to stand close; each is compared with at
-least the next ``WINDOW`` vectors in the order.  Pairs that reach the threshold are united
-across passes.  More vectors need longer common beginnings to stay close, so the number of
-passes follows from the number of vectors and the pairs that may be missed.
+Each pass hashes every vector to the signs of its products with a few random directions.
+Vectors with a small angle between them often have all signs in common; all vectors that do
+are compared with each other.  The number of passes follows from the number of signs and the
+pairs that may be missed, however the vectors are spread.
+
+More signs make smaller buckets but need more passes.  How much smaller depends on how crowded
+the vectors are, so buckets are counted first and the cheapest number is taken.  With no signs
+at all, there is one pass that compares all pairs.
 
 All links of a vector lie inside its group, so they are counted there exactly, in blocks.
 """
@@ -16,16 +18,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from syllabus.llm.components import connected_components
 from syllabus.llm.staging import Staging
 
-WINDOW = 256
 SIGNS = 40
+PROBES = 2
 BLOCK = 1024
+# A large bucket is cut into a few blocks, and into more once they would have so many rows.
+FEW_BLOCKS = 8
+LARGE_BLOCK = 4096
 
 
 def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,108 +54,109 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[fine], rows[fine]
 
 
-def passes_needed(vectors: int, cosine: float, missed: float = 1e-4) -> int:
+def passes_needed(signs: int, cosine: float, missed: float = 1e-4) -> int:
     """Passes after which a pair at the threshold has met, but for the part ``missed``."""
-    same_sign = 1 - math.acos(cosine) / math.pi
-    close = same_sign ** max(0.0, math.log2(max(1, vectors) / WINDOW))
-    return max(1, math.ceil(math.log(missed) / math.log1p(-min(close, 1 - 1e-9))))
+    close = (1 - math.acos(cosine) / math.pi) ** signs
+    return max(1, math.ceil(math.log(missed) / math.log1p(-min(max(close, 1e-9), 1 - 1e-9))))
 
 
-def _signatures(passes: int):
+def _signatures(passes: int, signs: int):
+    """The bucket of each vector in each pass: the pass, followed by its signs."""
     def signatures(batches):
         for batch in batches:
             vectors, rows = unit_vectors(batch.column("vector"))
-            taken = batch.take(pa.array(rows))
+            ids = batch.column("id").take(pa.array(rows))
             for number in range(passes):
                 planes = np.random.default_rng(number).standard_normal((vectors.shape[1], SIGNS))
-                signs = (vectors @ planes > 0) @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
+                found = (vectors @ planes[:, :signs] > 0) @ (1 << np.arange(signs, dtype=np.int64)[::-1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), number, np.int32)), pa.array(signs),
-                     taken.column("id"), taken.column("vector")],
-                    ["pass", "signs", "id", "vector"])
+                    [pa.array(found.astype(np.int64) + (number << signs)), ids], ["bucket", "id"])
     return signatures
 
 
-def _groups(vectors: np.ndarray, cosine: float) -> np.ndarray:
-    """The first vector that each vector is linked to, directly or not."""
-    linked = vectors @ vectors.T >= cosine
-    np.fill_diagonal(linked, True)
-    label, busy = np.arange(len(vectors)), np.flatnonzero(linked.sum(1) > 1)
-    linked = linked[np.ix_(busy, busy)]
-    while len(busy):
-        lowest = np.where(linked, label[busy], len(vectors)).min(1)
-        if (lowest == label[busy]).all():
-            break
-        label[busy] = lowest
-    return label
-
-
-def _neighbours(cosine: float):
-    """Links found in order, and the ends of each part of the order, to compare later."""
-    def ends(part, ids, vectors):
-        return pa.RecordBatch.from_arrays(
-            [ids, pa.nulls(len(ids), pa.int64()), pa.array(np.full(len(ids), part, np.int32)),
-             vectors], ["a", "b", "border", "vector"])
-
-    def compare(batches):
-        part, held, opened = TaskContext.get().partitionId(), None, False
-        for batch in batches:
-            table = pa.Table.from_batches([batch.select(["id", "vector"])])
-            held = table if held is None else pa.concat_tables([held, table])
-            while held.num_rows >= 2 * WINDOW:
-                if not opened:
-                    opened = True
-                    yield from borders(held.slice(0, WINDOW), part - 1)
-                yield from links(held.slice(0, 2 * WINDOW))
-                held = held.slice(WINDOW).combine_chunks()
-        if held is not None and held.num_rows:
-            if not opened:
-                yield from borders(held.slice(0, WINDOW), part - 1)
-            yield from links(held)
-            yield from borders(held.slice(max(0, held.num_rows - WINDOW)), part)
-
-    def borders(table, border):
-        for batch in table.combine_chunks().to_batches():
-            yield ends(border, batch.column("id"), batch.column("vector"))
-
-    def links(table):
-        batch = table.combine_chunks().to_batches()[0]
-        vectors, rows = unit_vectors(batch.column("vector"))
-        ids, label = batch.column("id").to_numpy()[rows], _groups(vectors, cosine)
-        some = label != np.arange(len(label))
-        if some.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(ids[label[some]]),
-                 pa.nulls(int(some.sum()), pa.int32()),
-                 pa.nulls(int(some.sum()), batch.column("vector").type)],
-                ["a", "b", "border", "vector"])
-
-    return compare
-
-
-def _across(cosine: float):
-    def across(table: pa.Table) -> pa.Table:
-        vectors, rows = unit_vectors(table.column("vector").combine_chunks())
-        ids, label = table.column("a").to_numpy()[rows], _groups(vectors, cosine)
-        some = label != np.arange(len(label))
-        return pa.table({"a": ids[some], "b": ids[label[some]]})
-    return across
+def cheapest_signs(single: DataFrame, cosine: float) -> int:
+    """The number of signs with the least work, from the sizes of the buckets they make."""
+    count = single.count()
+    most = min(SIGNS, max(0, count.bit_length() - 7))
+    full = single.select("id", "vector").mapInArrow(
+        _signatures(PROBES, most), "bucket bigint, id bigint").groupBy("bucket").agg(F.count("*").alias("n"))
+    buckets = (full.withColumn("signs", F.explode(F.sequence(F.lit(0), F.lit(most))))
+               .groupBy("signs", F.expr(f"shiftright(bucket, {most} - signs)").alias("start"))
+               .agg(F.sum("n").cast("double").alias("n")))
+    pairs = buckets.groupBy("signs").agg((F.sum(F.col("n") * F.col("n")) / PROBES).alias("pairs"))
+    # Handing out a vector takes about as long as comparing it with a block.
+    work = {r.signs: passes_needed(r.signs, cosine) * (count * BLOCK + r.pairs) for r in pairs.collect()}
+    return min(work, key=work.get, default=0)
+
+
+def _meetings(members: DataFrame, single: DataFrame, staging: Staging) -> GroupedData:
+    """Members (``bucket``, ``id``) with their vectors, so that all of one bucket meet.
+
+    Small buckets share blocks; a large one is cut into blocks that meet in pairs.
+    """
+    sizes = staging.save(members.groupBy("bucket").agg(F.count("*").alias("size")))
+    small = sizes.filter(F.col("size") <= BLOCK).agg(F.sum("size")).first()[0] or 0
+    blocks = F.greatest(F.ceil(F.col("size") / LARGE_BLOCK),
+                        F.least(F.ceil(F.col("size") / BLOCK), F.lit(FEW_BLOCKS)))
+    large = sizes.filter(F.col("size") > BLOCK).select("bucket", blocks.alias("blocks"))
+    cut = F.coalesce("blocks", F.lit(1))
+    return (members.join(large, "bucket", "left")
+            .withColumn("pack", F.when(F.col("blocks").isNotNull(), F.col("bucket")).otherwise(
+                -1 - F.pmod(F.xxhash64("bucket"), F.lit(small // BLOCK + 1))))
+            .withColumn("block", F.pmod(F.xxhash64("id"), cut))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), cut - 1)))
+            .withColumn("low", F.least("block", "other"))
+            .withColumn("high", F.greatest("block", "other"))
+            .select("pack", "low", "high", "block", "bucket", "id").join(single, "id")
+            .groupBy("pack", "low", "high"))
+
+
+def _compared(table: pa.Table, cosine: float):
+    """Which rows of one block, or of two that meet, are linked: parts of a matrix.
+
+    Yields the rows at its side, those at its top, whether these are the same, and the part.
+    """
+    vectors, rows = unit_vectors(table.column("vector").combine_chunks())
+    bucket, block = (table.column(c).to_numpy()[rows] for c in ("bucket", "block"))
+    low, high = (table.column(c)[0].as_py() for c in ("low", "high"))
+    one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    for i in range(0, len(one), BLOCK):
+        for j in range(i if low == high else 0, len(two), BLOCK):
+            side, top, same = one[i:i + BLOCK], two[j:j + BLOCK], low == high and i == j
+            linked = (vectors[side] @ vectors[top].T >= cosine) & (bucket[side][:, None] == bucket[top])
+            if same:
+                np.fill_diagonal(linked, False)
+            yield rows[side], rows[top], same, linked
+
+
+def _links(cosine: float):
+    """Enough links to join all rows that are linked, directly or not."""
+    def links(table: pa.Table) -> pa.Table:
+        ids, found = table.column("id").to_numpy(), [np.zeros((2, 0), np.int64)]
+        for side, top, _, linked in _compared(table, cosine):
+            busy, met = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+            linked, lowest, before = linked[np.ix_(busy, met)], np.arange(len(busy)), None
+            while len(busy) and not np.array_equal(lowest, before):
+                before = lowest
+                above = np.where(linked, lowest[:, None], len(busy)).min(0)
+                lowest = np.where(linked, above, len(busy)).min(1)
+            if len(busy):
+                first = ids[side[busy]]
+                found += [np.stack([first, first[lowest]]), np.stack([ids[top[met]], first[above]])]
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+    return links
 
 
 def _count(cosine: float):
     """Links of each vector inside one block, or between two blocks of a large group."""
     def count(table: pa.Table) -> pa.Table:
-        vectors, rows = unit_vectors(table.column("vector").combine_chunks())
-        ids, group, copies, block = (table.column(c).to_numpy()[rows]
-                                     for c in ("id", "component", "copies", "block"))
-        low, high = (table.column(c)[0].as_py() for c in ("low", "high"))
-        one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        linked = (vectors[one] @ vectors[two].T >= cosine) & (group[one][:, None] == group[two])
-        if low == high:
-            np.fill_diagonal(linked, False)
-            return pa.table({"id": ids[one], "n": linked @ copies[two]})
-        return pa.table({"id": np.concatenate([ids[one], ids[two]]),
-                         "n": np.concatenate([linked @ copies[two], linked.T @ copies[one]])})
+        copies, found = table.column("copies").to_numpy(), np.zeros(table.num_rows, np.int64)
+        for side, top, same, linked in _compared(table, cosine):
+            found[side] += linked @ copies[top]
+            if not same:
+                found[top] += linked.T @ copies[side]
+        return pa.table({"id": table.column("id"), "n": found})
     return count
 
 
@@ -173,30 +179,12 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         F.col("vec_id").alias("a"), F.col("id").alias("b"), "copies")
     copies = staging.save(copies)
 
-    passes = passes_needed(single.count(), cosine)
-    ordered = (single.select("id", "vector")
-               .mapInArrow(_signatures(passes), "pass int, signs bigint, id bigint, vector array<double>")
-               .repartitionByRange("pass", "signs", "id").sortWithinPartitions("pass", "signs", "id"))
-    found = staging.save(ordered.mapInArrow(
-        _neighbours(cosine), "a bigint, b bigint, border int, vector array<double>"))
-    across = found.filter("border is not null").groupBy("border").applyInArrow(
-        _across(cosine), "a bigint, b bigint")
-    links = found.filter("border is null").select("a", "b").unionByName(across)
+    signs = cheapest_signs(single, cosine)
+    members = staging.save(single.select("id", "vector").mapInArrow(
+        _signatures(passes_needed(signs, cosine), signs), "bucket bigint, id bigint"))
+    links = _meetings(members, single, staging).applyInArrow(_links(cosine), "a bigint, b bigint")
     groups = staging.save(connected_components(links, staging))
-
-    sizes = staging.save(groups.groupBy("component").agg(F.count("*").alias("size")))
-    small = sizes.filter(F.col("size") <= BLOCK).agg(F.sum("size")).first()[0] or 0
-    # Small groups share blocks; a large one is cut into blocks that meet in pairs.
-    blocks = F.ceil(F.col("size") / BLOCK)
-    dealt = (groups.join(sizes, "component").join(single, "id")
-             .withColumn("pack", F.when(blocks > 1, F.col("component")).otherwise(
-                 -1 - F.pmod(F.xxhash64("component"), F.lit(small // BLOCK + 1))))
-             .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-             .withColumn("low", F.least("block", "other"))
-             .withColumn("high", F.greatest("block", "other"))
-             .select("pack", "low", "high", "block", "id", "component", "copies", "vector"))
-    counts = dealt.groupBy("pack", "low", "high").applyInArrow(
+    counts = _meetings(groups.withColumnRenamed("component", "bucket"), single, staging).applyInArrow(
         _count(cosine), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
     # Copies share the links of the one that was compared, and link with each other.

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from syllabus.llm import mixing, near_duplicates, packing, quality, repeats, sharding
+from syllabus.llm import embedding_duplicates, mixing, near_duplicates, packing, quality, repeats, sharding
 from syllabus.llm.embedding_duplicates import embedding_groups
 from syllabus.llm.licenses import file_licenses
 from syllabus.llm.neighbours import nearest_neighbours
@@ -158,6 +158,26 @@ def test_embedding_links_are_all_found(vectors):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(300, 305))
 
 
+@pytest.mark.parametrize("signs", [None, 6])
+def test_links_inside_a_crowd_are_found(spark, monkeypatch, signs):
+    # 6,000 vectors lie close together, mostly without links; 300 of them have a near copy.
+    draw = np.random.default_rng(4)
+    centre, length = draw.standard_normal(64), np.linalg.norm
+    away = draw.standard_normal((6000, 64))
+    base = centre / length(centre) + 0.5 * away / length(away, axis=1, keepdims=True)
+    base /= length(base, axis=1, keepdims=True)
+    noise = draw.standard_normal((300, 64))
+    near = base[:300] + 0.43 * noise / length(noise, axis=1, keepdims=True)
+    unit = np.concatenate([base, near / length(near, axis=1, keepdims=True)])
+    linked = unit @ unit.T >= 0.9
+    if signs:
+        monkeypatch.setattr(embedding_duplicates, "cheapest_signs", lambda *_: signs)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)],
+                                  "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embedding_duplicates.embedding_groups(table).collect()}
+    assert [found[i] for i in range(len(unit))] == (linked.sum(1) - 1).tolist()
+
+
 def test_most_nearest_neighbours_are_found(vectors):
     base, table = vectors
     unit = base / np.linalg.norm(base, axis=1, keepdims=True)
