@@ -15,6 +15,7 @@ All links of a vector lie inside its group, so they are counted there exactly, i
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,25 +34,23 @@ FEW_BLOCKS = 8
 LARGE_BLOCK = 4096
 
 
-def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of length 1 in double precision, and the rows that have one.
+def unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Vectors of length 1 in double precision and their rows, for each size of vector.
 
-    NULL and zero vectors, and those with NULL or non-finite parts, have none; neither
-    have vectors of another size than the column's first valid one.
+    NULL and zero vectors, and those with NULL or non-finite parts, are left out.
     """
-    sizes = np.diff(column.offsets.to_numpy())
-    valid = column.is_valid().to_numpy(zero_copy_only=False) & (sizes > 0)
-    if not valid.any():
-        return np.zeros((0, 1)), np.zeros(0, np.int64)
-    size = sizes[valid][0]
-    rows = np.flatnonzero(valid & (sizes == size))
-    at = column.offsets.to_numpy()[rows][:, None] + np.arange(size)
-    values = column.values.to_numpy(zero_copy_only=False).astype(float)[at]
-    with np.errstate(all="ignore"):
-        values /= np.abs(values).max(1, keepdims=True)
-        values /= np.linalg.norm(values, axis=1, keepdims=True)
-    fine = np.isfinite(values).all(1)
-    return values[fine], rows[fine]
+    offsets = column.offsets.to_numpy()
+    sizes = np.where(column.is_valid().to_numpy(zero_copy_only=False), np.diff(offsets), 0)
+    parts = column.values.to_numpy(zero_copy_only=False)
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        values = parts[offsets[rows][:, None] + np.arange(size)].astype(float)
+        with np.errstate(all="ignore"):
+            values /= np.abs(values).max(1, keepdims=True)
+            values /= np.linalg.norm(values, axis=1, keepdims=True)
+        fine = np.isfinite(values).all(1)
+        if fine.any():
+            yield values[fine], rows[fine]
 
 
 def passes_needed(signs: int, cosine: float, missed: float = 1e-4) -> int:
@@ -63,8 +62,8 @@ def passes_needed(signs: int, cosine: float, missed: float = 1e-4) -> int:
 def _signatures(passes: int, signs: int):
     """The bucket of each vector in each pass: the pass, followed by its signs."""
     def signatures(batches):
-        for batch in batches:
-            vectors, rows = unit_vectors(batch.column("vector"))
+        for vectors, rows, batch in ((*some, batch) for batch in batches
+                                     for some in unit_vectors(batch.column("vector"))):
             ids = batch.column("id").take(pa.array(rows))
             for number in range(passes):
                 planes = np.random.default_rng(number).standard_normal((vectors.shape[1], SIGNS))
@@ -92,7 +91,8 @@ def cheapest_signs(single: DataFrame, cosine: float) -> int:
 def _meetings(members: DataFrame, single: DataFrame, staging: Staging) -> GroupedData:
     """Members (``bucket``, ``id``) with their vectors, so that all of one bucket meet.
 
-    Small buckets share blocks; a large one is cut into blocks that meet in pairs.
+    Small buckets share blocks; a large one is cut into blocks that meet in pairs.  Vectors
+    of different sizes never meet.
     """
     sizes = staging.save(members.groupBy("bucket").agg(F.count("*").alias("size")))
     small = sizes.filter(F.col("size") <= BLOCK).agg(F.sum("size")).first()[0] or 0
@@ -108,7 +108,7 @@ def _meetings(members: DataFrame, single: DataFrame, staging: Staging) -> Groupe
             .withColumn("low", F.least("block", "other"))
             .withColumn("high", F.greatest("block", "other"))
             .select("pack", "low", "high", "block", "bucket", "id").join(single, "id")
-            .groupBy("pack", "low", "high"))
+            .groupBy("pack", "low", "high", F.size("vector")))
 
 
 def _compared(table: pa.Table, cosine: float):
@@ -116,7 +116,7 @@ def _compared(table: pa.Table, cosine: float):
 
     Yields the rows at its side, those at its top, whether these are the same, and the part.
     """
-    vectors, rows = unit_vectors(table.column("vector").combine_chunks())
+    (vectors, rows), = unit_vectors(table.column("vector").combine_chunks())
     bucket, block = (table.column(c).to_numpy()[rows] for c in ("bucket", "block"))
     low, high = (table.column(c)[0].as_py() for c in ("low", "high"))
     one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
@@ -166,7 +166,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding`` (an array of numbers); other columns are
     ignored.  ``n_links`` counts the other vectors with at least that cosine,
     ``component_id`` is the smallest id that links lead to.  Vectors without a direction
-    (NULL, zero, NULL or non-finite parts) link with nothing.  Rows without ``vec_id`` are
+    (NULL, zero, NULL or non-finite parts) link with nothing, and vectors of different sizes
+    don't link with each other.  Rows without ``vec_id`` are
     left out; of rows with the same ``vec_id`` one is used.
     """
     staging = Staging(vectors.sparkSession, "embeddings")

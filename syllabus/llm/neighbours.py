@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -35,11 +36,11 @@ def _matrix(column) -> np.ndarray:
 
 def _units(batches):
     for batch in batches:
-        vectors, rows = unit_vectors(batch.column("vector"))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(rows)),
-             pa.array([v.tobytes() for v in vectors.astype(np.float32)], pa.binary())],
-            ["id", "unit"])
+        for vectors, rows in unit_vectors(batch.column("vector")):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(rows)),
+                 pa.array([v.tobytes() for v in vectors.astype(np.float32)], pa.binary())],
+                ["id", "unit"])
 
 
 def _meet(group: np.ndarray, ids: np.ndarray, units: np.ndarray, best: int) -> pa.Table:
@@ -86,15 +87,22 @@ def _packs(column: str, size: int, per: int) -> Column:
 
 
 def neighbour_graph(base: DataFrame, staging: Staging, rounds: int = ROUNDS) -> DataFrame:
-    """Edges (``a``, ``b``, ``score``) from each id to its closest known ones."""
+    """Edges (``a``, ``b``, ``score``) from each id to its closest known ones.
+
+    Vectors of different sizes never meet, so each size has a graph of its own.
+    """
+    length = F.octet_length("unit")
+    alike = base.groupBy(length.alias("length")).agg(F.count("*").alias("alike"))
     size = base.count()
 
     def closest(edges: DataFrame) -> DataFrame:
         return staging.save(edges.groupBy(_packs("a", size, 2000)).applyInArrow(_closest, EDGE))
 
-    starts = base.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))).withColumn(
-        "middle", F.xxhash64("start", F.pmod(F.xxhash64("id", "start"), F.lit(size // BLOCK + 1))))
-    graph = closest(starts.select("middle", "id", "unit").groupBy("middle").applyInArrow(
+    starts = (base.withColumn("length", length).join(F.broadcast(alike), "length")
+              .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
+              .withColumn("middle", F.xxhash64("start", F.pmod(
+                  F.xxhash64("id", "start"), F.floor(F.col("alike") / BLOCK) + 1))))
+    graph = closest(starts.select("middle", "id", "unit").groupBy("middle", length).applyInArrow(
         _join_neighbours(DEGREE // STARTS + 1), EDGE))
     for number in range(rounds):
         # Popular vectors hear a random part of those that link to them, as many as others do.
@@ -103,7 +111,7 @@ def neighbour_graph(base: DataFrame, staging: Staging, rounds: int = ROUNDS) ->
         met = (graph.select(F.col("a").alias("middle"), F.col("b").alias("id"))
                .unionByName(graph.join(fans, "b").filter(lot < F.lit(DEGREE) / F.col("n"))
                             .select(F.col("b").alias("middle"), F.col("a").alias("id"))))
-        proposals = (met.join(base, "id").groupBy(_packs("middle", size, 250))
+        proposals = (met.join(base, "id").groupBy(_packs("middle", size, 250), length)
                      .applyInArrow(_join_neighbours(PROPOSALS), EDGE))
         better = closest(graph.unionByName(proposals))
         staging.drop(graph)
@@ -115,7 +123,12 @@ def neighbour_graph(base: DataFrame, staging: Staging, rounds: int = ROUNDS) ->
 def product(left: pa.Array, right: pa.Array) -> pa.Array:
     if not len(left):
         return pa.array([], pa.float64())
-    return pa.array(np.einsum("ij,ij->i", _matrix(left), _matrix(right)).astype(float))
+    sizes, found = pc.binary_length(left).to_numpy(), np.zeros(len(left))
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        found[rows] = np.einsum("ij,ij->i", _matrix(left.take(pa.array(rows))),
+                                _matrix(right.take(pa.array(rows))))
+    return pa.array(found)
 
 
 def search(graph: DataFrame, base: DataFrame, queries: DataFrame, staging: Staging) -> DataFrame:
@@ -148,8 +161,9 @@ def nearest_neighbours(vectors: DataFrame, chosen: Column, k: int = 5) -> DataFr
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the vectors
-    as given, in double precision; ties go to the smaller id.  Vectors without a direction
-    and rows without ``vec_id`` take no part; of rows with the same ``vec_id`` one is used.
+    as given, in double precision; ties go to the smaller id.  Only vectors of the same size
+    are neighbours.  Vectors without a direction and rows without ``vec_id`` take no part;
+    of rows with the same ``vec_id`` one is used.
     """
     staging = Staging(vectors.sparkSession, "neighbours")
     rows = vectors.filter("vec_id is not null").select(

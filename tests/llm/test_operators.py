@@ -190,6 +190,18 @@ def test_most_nearest_neighbours_are_found(vectors):
     assert hits >= 27 and len(found) == 30
 
 
+def test_vectors_of_each_size_are_compared_among_themselves(spark):
+    # The first vector of the only batch has another size than most others.
+    short, long = np.random.default_rng(6).standard_normal((2, 8))[:, :5], np.eye(8)[0] + 0.1 * np.eye(8)
+    rows = [(i, v.tolist()) for i, v in enumerate([*short[:1], *long, *(short[:1] * 2), *short[1:]])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_groups(table).collect()}
+    assert found == {0: (1, 0), 9: (1, 0), 10: (0, 10)} | {i: (7, 1) for i in range(1, 9)}
+    near = nearest_neighbours(table, F.col("vec_id") < 2).toPandas()
+    assert set(near[near.query_id == 0].vec_id) == {9, 10}
+    assert len(near[near.query_id == 1]) == 5 and near[near.query_id == 1].vec_id.between(2, 8).all()
+
+
 def test_quality_model_learns_tables():
     draw = np.random.default_rng(0)
     features = draw.random((4000, 3))
