@@ -1,10 +1,10 @@
 """Groups of documents whose texts are nearly the same.
 
-Each text is a weighted set of word shingles.  Every shingle sends arrivals of a Poisson
-process, the heavier the faster, to random registers of a sketch; each register keeps the
-first to arrive.  A shingle stops as soon as its next arrival is later than everything the
-sketch still waits for.  Two texts agree in a register with the probability Jaccard
-similarity of their weighted sets.
+Each text is a set of word shingles, however often it repeats them.  Every shingle sends
+arrivals of a Poisson process to random registers of a sketch; each register keeps the first
+to arrive.  A shingle stops as soon as its next arrival is later than everything the sketch
+still waits for.  Two texts agree in a register with the probability Jaccard similarity of
+their sets, the same that decides on links.
 
 Registers are combined to bands, and texts that share a band are candidates.  A link
 needs the exact Jaccard similarity of the two shingle sets to reach the threshold.
@@ -67,13 +67,13 @@ def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
             np.concatenate([rows, short]).astype(np.int64), whole)
 
 
-def counted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes of each row, with their row and count."""
-    _, at, counts = np.unique(mix(hashes + mix(rows)), return_index=True, return_counts=True)
-    return hashes[at], rows[at], counts
+def distinct(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each row, with their row."""
+    _, at = np.unique(mix(hashes + mix(rows)), return_index=True)
+    return hashes[at], rows[at]
 
 
-def sketch(ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+def sketch(ids: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """The first shingle to arrive in each register, for ``size`` texts."""
     first = np.full(size * REGISTERS, np.inf)
     owner = np.zeros(size * REGISTERS, np.uint64)
@@ -82,7 +82,7 @@ def sketch(ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, size: int) ->
     while len(ids):
         arrivals += 1
         draw = mix(ids + np.uint64(arrivals * 0x632BE59BD9B4E019 % (1 << 64)))
-        clock = clock - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weights
+        clock = clock - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53)
         slot = rows * REGISTERS + (draw & np.uint64(REGISTERS - 1)).astype(np.int64)
         np.minimum.at(first, slot, clock)
         won = first[slot] == clock
@@ -92,7 +92,7 @@ def sketch(ids: np.ndarray, rows: np.ndarray, weights: np.ndarray, size: int) ->
             latest[open_rows] = first.reshape(size, REGISTERS)[open_rows].max(1)
             look = int(arrivals * 1.2) + 1
         stays = clock < latest[rows]
-        ids, rows, weights, clock = (x[stays] for x in (ids, rows, weights, clock))
+        ids, rows, clock = (x[stays] for x in (ids, rows, clock))
     return owner.reshape(size, REGISTERS)
 
 
@@ -121,8 +121,7 @@ def _sketch_texts(batches):
         for lo, hi, data, bounds in blocks(batch.column("text")):
             hashes, rows, whole = shingles(data, bounds)
             size = np.bincount(rows, minlength=hi - lo)
-            found, row, counts = counted(hashes, rows)
-            owner = sketch(found, row, 1 + np.log(counts), hi - lo)
+            owner = sketch(*distinct(hashes, rows), hi - lo)
             total = np.zeros(hi - lo, np.uint64)
             np.add.at(total, rows, mix(hashes))
             yield pa.RecordBatch.from_arrays([
@@ -136,7 +135,7 @@ def _shingle_sets(batches):
         ids = batch.column("id")
         for lo, hi, data, bounds in blocks(batch.column("text")):
             hashes, rows, _ = shingles(data, bounds)
-            found, row, _ = counted(hashes, rows)
+            found, row = distinct(hashes, rows)
             order = np.argsort(row, kind="stable")
             edge = np.searchsorted(row[order], np.arange(hi - lo + 1))
             yield pa.RecordBatch.from_arrays([ids[lo:hi], pa.ListArray.from_arrays(

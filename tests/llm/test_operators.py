@@ -64,6 +64,15 @@ def test_near_duplicates_share_a_group(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_do_not_part_near_duplicates(spark):
+    rows = []
+    for i in range(6):
+        text, line = " ".join(words(20 + i, 60)), " " + " ".join(words(40 + i, 10))
+        rows += [(2 * i, text + line), (2 * i + 1, text + line * 200)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == {i: i // 2 * 2 for i in range(12)}
+
+
 def test_families_of_edited_copies_are_grouped_by_their_links(spark):
     draw, base, rows = random.Random(8), words(8, 150), []
     for i in range(90):
