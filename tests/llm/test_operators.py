@@ -232,6 +232,38 @@ def test_licences_come_from_notices_and_folders(spark):
                      "e.txt": (None, None, None), "a.txt": (None, None, None)}
 
 
+def test_licences_are_told_from_similar_ones(spark):
+    gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the "
+           "GNU {} as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+           "# (at your option) any later version.\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+           "provided that the following conditions are met:\n\n")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee "
+           "is hereby granted")
+    cases = [
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("Apache-2.0", "/* SPDX-License-Identifier: Apache-2.0 */"),
+        ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os"),
+        ("MIT OR Apache-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0\n"),
+        ("GPL-3.0", gnu.format("General Public License", 3)), ("GPL-2.0", gnu.format("General Public License", 2)),
+        ("AGPL-3.0", gnu.format("Affero General Public License", 3)),
+        ("LGPL-2.1", gnu.format("Lesser General Public License", 2.1)),
+        ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+        ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+        (None, "Licensed under the GNU Lesser General Public License, version 9."),
+        ("LGPL-2.0", "Licensed under the GNU Library General Public License, version 2."),
+        ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+        ("BSD-2-Clause", bsd + "1. Keep the notice."),
+        ("BSD-3-Clause", bsd + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be "
+         "used to endorse or promote products derived from\n   this software without specific prior written permission."),
+        ("ISC", isc + ", provided that the above\ncopyright notice and this permission notice appear in all copies.\n"),
+        ("0BSD", isc + ".\n"), ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n"
+                                 "License, v. 2.0. If a copy of the MPL was not distributed"),
+        ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."), (None, "You need a driving license.")]
+    files = spark.createDataFrame([(str(i), text) for i, (_, text) in enumerate(cases)], "path string, text string")
+    found = {int(r.path): r.license for r in file_licenses(files).collect()}
+    assert {text: (found[i], name) for i, (name, text) in enumerate(cases) if found[i] != name} == {}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     schema = ("record_id bigint, url string, fetched_at timestamp, kind string, status int, "
               "headers array<struct<name:string,value:string>>")
