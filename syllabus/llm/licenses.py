@@ -113,24 +113,26 @@ def scan_notices(files: DataFrame, least: float = 0.7) -> DataFrame:
     signed = files.filter(F.regexp_like("text", F.lit(SIGNS)))
     lines = F.split("text", SENTENCE_END + r"|\n")
     whole = F.split(F.regexp_replace("text", WRAP, " "), SENTENCE_END + r"|\n")
-    sentences = (signed.select("path", F.posexplode(F.concat(lines, F.array_except(whole, lines))).alias("at", "said"))
+    # Several texts may share a path; ``key`` keeps their sentences apart.
+    sentences = (signed.select("path", F.xxhash64("text").alias("key"), F.posexplode(
+        F.concat(lines, F.array_except(whole, lines))).alias("at", "said"))
                  .filter(F.regexp_like("said", F.lit(SIGNS))))
     tags = signed.select("path", F.explode(F.regexp_extract_all("text", F.lit(TAG), F.lit(1))).alias("tag")).select(
         "path", F.lit(1).alias("template"), F.lit(1.0).alias("score"),
         F.regexp_replace("tag", r"(?<=\d)(-only|-or-later|\+)", "").alias("license"))
     # The Lesser licence was first called the Library licence.
     said = F.regexp_replace(F.lower("said"), r"gnu\s+library", "gnu lesser")
-    words = (sentences.select("path", "at", F.explode(F.regexp_extract_all(
+    words = (sentences.select("path", "key", "at", F.explode(F.regexp_extract_all(
         said, F.lit(WORD), F.lit(0))).alias("word"))
-        .groupBy("path", "at", "word").agg(F.count("*").alias("n")))
+        .groupBy("path", "key", "at", "word").agg(F.count("*").alias("n")))
     # The templates are a fixed list of this module, so they are sent to every task.
     known = words.join(F.broadcast(rarity), "word", "left").withColumn(
         "part", F.col("n") * F.coalesce("rarity", F.lit(other)))
-    length = Window.partitionBy("path", "at")
+    length = Window.partitionBy("path", "key", "at")
     scored = (known.withColumn("length", F.sqrt(F.sum(F.col("part") * F.col("part")).over(length)))
               .withColumn("kinds", F.sum(F.col("word").isin(*KINDS).cast("int")).over(length))
               .join(F.broadcast(weights.drop("rarity")), "word")
-              .groupBy("path", "at", "template", "license")
+              .groupBy("path", "key", "at", "template", "license")
               .agg((F.sum(F.col("part") * F.col("weight")) / F.first("length")).alias("score"),
                    F.sum(F.regexp_like("word", F.lit(f"^({TELLING})$")).cast("int")).alias("told"),
                    F.sum(F.col("word").isin(*KINDS).cast("int")).alias("same"),

@@ -232,6 +232,13 @@ def test_licences_come_from_notices_and_folders(spark):
                      "e.txt": (None, None, None), "a.txt": (None, None, None)}
 
 
+def test_texts_with_one_path_keep_their_own_notices(spark):
+    files = spark.createDataFrame([("LICENSE", "Licensed under CC BY-NC 4.0."), (
+        "LICENSE", "Released under the MIT License.")], "path string, text string")
+    (row,) = file_licenses(files).collect()
+    assert row.license == "MIT" and row.score > 0.99
+
+
 def test_licences_are_told_from_similar_ones(spark):
     gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the "
            "GNU {} as published by\n# the Free Software Foundation, either version {} of the License, or\n"
