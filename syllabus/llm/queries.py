@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus.llm import mixing, near_duplicates, packing, quality, repeats, sharding
+from syllabus.llm import loops, mixing, near_duplicates, packing, quality, repeats, sharding
 from syllabus.llm.embedding_duplicates import embedding_groups
 from syllabus.llm.neighbours import nearest_neighbours
 from syllabus.llm.staging import Staging
@@ -102,3 +102,24 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every vector whose id is divisible by 50."""
     return nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def loop_digests(docs: DataFrame) -> DataFrame:
+    """Each document's loops: how many, the one of most rounds, and digests of loops and text.
+
+    Rounds are length over period; of equal ones the first loop counts.
+    """
+    found = loops.collapse_loops(docs.select("doc_id", "text"))
+    # Lengths and periods are far below 2**26, so different quotients differ as doubles too.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("rounds"), (-r["start"]).alias("before"),
+        (-r["period"]).alias("shorter"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    length, period = F.col("most.length"), -F.col("most.shorter")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("most.before")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(length * 1000 / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
