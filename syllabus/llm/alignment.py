@@ -28,7 +28,7 @@ from syllabus.llm.staging import Staging
 from syllabus.llm.words import blocks
 
 BLOCK_BYTES = 2 << 20
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 500_000
 LANE = 64
 ID_BITS = 20
 MASK, PAIR_MASK = (1 << ID_BITS) - 1, (1 << 2 * ID_BITS) - 1
