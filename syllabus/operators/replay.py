@@ -60,10 +60,18 @@ _FOLD_SCHEMA = ("session_id bigint, seq bigint, action string, arg string, "
                 "selected_id string")
 
 
-def _is(action: str) -> Column:
+def is_action(action: str) -> Column:
+    """The row is this action, spelled exactly, and has an argument."""
     return (F.col("action") == F.lit(action)) & F.col("arg").isNotNull()
 
 
+def picked_position(n_matches: Column) -> Column:
+    """Menu position that a menu click selects; NULL for other rows and invalid clicks."""
+    position = F.when(is_action(SELECT_ASSIGNMENT) & F.col("arg").rlike(r"^[0-9]+\z"),
+                      F.expr("try_cast(arg as bigint)"))
+    return F.when(position < n_matches, position)
+
+
 def course_lookup(catalog: DataFrame) -> DataFrame:
     """``id -> least course_pos``: where a course click with that id lands."""
     return catalog.groupBy(F.col("id").alias("_click_id")).agg(
@@ -79,7 +87,7 @@ def resolve_clicks(catalog: DataFrame, actions: DataFrame) -> DataFrame:
     partition, and the input is read once.
     """
     first_pos = catalog.select(F.min("course_pos")).scalar()
-    is_click = _is(SELECT_COURSE)
+    is_click = is_action(SELECT_COURSE)
     keyed = actions.select(
         "*", is_click.alias("_k_click"),
         F.when(is_click, F.col("arg"))
@@ -152,8 +160,8 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
     ``actions`` must hold one row per ``(session_id, seq)`` with ``action`` and
     ``arg``.  ``initial_state`` (``session_id, course_pos, term, selected_id``)
     gives the state before a session's first given action; sessions without
-    one start fresh.  With ``keep_actions`` the action and its argument are
-    kept next to the state they led to.  ``chunk_rows`` is the chunk size of
+    one start fresh.  With ``keep_actions`` the action, its argument and the number
+    of matches in the menu are kept next to the state they led to.  ``chunk_rows`` is the chunk size of
     the ordered scans (see :mod:`syllabus.operators.scan`).
     """
     first_pos = catalog.select(F.min("course_pos")).scalar()
@@ -177,9 +185,9 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
     # Course and term: last click / last search (a click clears the term).
     events = rows.select(
         "*",
-        F.when(_is(SELECT_COURSE), F.struct(F.col("click_pos").alias("v"))).alias("_course_ev"),
-        F.when(_is(SELECT_COURSE), F.struct(F.lit("").alias("v")))
-        .when(_is(SEARCH), F.struct(trim_term(F.col("arg")).alias("v"))).alias("_term_ev"))
+        F.when(is_action(SELECT_COURSE), F.struct(F.col("click_pos").alias("v"))).alias("_course_ev"),
+        F.when(is_action(SELECT_COURSE), F.struct(F.lit("").alias("v")))
+        .when(is_action(SEARCH), F.struct(trim_term(F.col("arg")).alias("v"))).alias("_term_ev"))
     filled = fill_forward(events, ["session_id"], "seq", ["_course_ev", "_term_ev"],
                           chunk_rows=chunk_rows)
     has_init = F.coalesce(F.col("_has_init"), F.lit(False))
@@ -198,14 +206,12 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
 
     ids = F.col("match_ids")
     n = F.coalesce(F.size(ids), F.lit(0))
-    pick = F.when(_is(SELECT_ASSIGNMENT) & F.col("arg").rlike(r"^[0-9]+\z"),
-                  F.expr("try_cast(arg as bigint)"))
-    valid_pick = pick.isNotNull() & (pick < n)
+    pick = picked_position(n)
     # A search whose matches all share one id selects it whatever came before,
     # so it starts a new run just like a click or a valid pick.
-    single = _is(SEARCH) & (F.col("n_distinct_matches") == 1)
-    anchor_ev = (F.when(_is(SELECT_COURSE), F.struct(F.col("seq").alias("s"), F.get(ids, 0).alias("v")))
-                 .when(valid_pick, F.struct(F.col("seq").alias("s"),
+    single = is_action(SEARCH) & (F.col("n_distinct_matches") == 1)
+    anchor_ev = (F.when(is_action(SELECT_COURSE), F.struct(F.col("seq").alias("s"), F.get(ids, 0).alias("v")))
+                 .when(pick.isNotNull(), F.struct(F.col("seq").alias("s"),
                                             F.get(ids, pick.cast("int")).alias("v")))
                  .when(single, F.struct(F.col("seq").alias("s"), F.get(ids, 0).alias("v"))))
     # The selection is always one of the course's ids, so a search matching
@@ -215,7 +221,7 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
         "session_id", "seq", "action", "arg", "course_pos", "course_id", "term", "_start_sel",
         n.cast("int").alias("n_matches"),
         anchor_ev.alias("_anchor_ev"),
-        F.when(_is(SEARCH) & (n > 0) & ~covers_all & ~single, ids).alias("search_ids"))
+        F.when(is_action(SEARCH) & (n > 0) & ~covers_all & ~single, ids).alias("search_ids"))
 
     anchored = fill_forward(state, ["session_id"], "seq", ["_anchor_ev"], chunk_rows=chunk_rows)
     fold_in = anchored.select(
@@ -230,7 +236,7 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
     status = (F.when(F.col("n_matches") > 0, F.lit("ok"))
               .when(F.col("term") != F.lit(""), F.lit("no_results"))
               .otherwise(F.lit("no_assignments")))
-    extra = ["action", "arg"] if keep_actions else []
+    extra = ["action", "arg", "n_matches"] if keep_actions else []
     return folded.select(
         "session_id", "seq", "course_pos", "course_id", "term", "selected_id",
         F.when(status == "ok", F.col("selected_id")).alias("visible_id"),

@@ -160,3 +160,15 @@ def earlier_maximum(df: DataFrame, keys: Sequence[str], order: str, column: str,
     joined = local.join(carried, [*keys, "_chunk"], "left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.greatest("_local_max", "_in_max").alias(out_name))
+
+
+def next_value(df: DataFrame, keys: Sequence[str], order: str, column: str,
+               chunk_rows: int = CHUNK_ROWS, name: str | None = None) -> DataFrame:
+    """Adds the value of ``column`` on the next row of the same key.
+
+    :func:`previous_value` in the opposite order; ``~order`` turns any integral
+    order around without overflow.
+    """
+    turned = df.withColumn("_turned", F.bitwise_not(F.col(order)))
+    return previous_value(turned, keys, "_turned", column, chunk_rows,
+                          name or f"{column}_next").drop("_turned")

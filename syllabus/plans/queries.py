@@ -18,11 +18,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syllabus.operators import flatten, previews, search, sessions, summary
+from syllabus.operators import (file_search, flatten, previews, search, sessions, summary,
+                                visits)
 from syllabus.operators.replay import replay_selection
-from syllabus.session import scratch_path
+from syllabus.session import materialize, scratch_path
 from syllabus.sources import catalog as catalog_src
 from syllabus.sources import contents as contents_src
+from syllabus.sources import draft
 from syllabus.sources import interactions as interactions_src
 
 # Parameters of the parameterised queries.
@@ -439,3 +441,31 @@ def course_engagement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per course: sessions, actions and searches spent on it, and what it showed."""
     return sessions.course_engagement(valid_catalog(spark, sf_dir),
                                       replay(spark, sf_dir, keep_actions=True))
+
+
+# --- what sessions saw and missed ---------------------------------------------------
+
+def assignment_viewing_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per assignment: how often and how long sessions had it on screen."""
+    found = visits.assignment_visits(valid_catalog(spark, sf_dir), materialize(replay(spark, sf_dir)),
+                                     actions(spark, sf_dir))
+    return visits.assignment_viewing_time(materialize(found))
+
+
+def search_click_through(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per search text: how many searches led to a menu click, and how far down."""
+    return visits.search_click_through(replay(spark, sf_dir, keep_actions=True))
+
+
+def unmet_searches_in_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per search text that found nothing: the files and assignments that hold it."""
+    return file_search.unmet_searches_in_files(
+        replay(spark, sf_dir, keep_actions=True), assignment_rows(spark, sf_dir),
+        contents(spark, sf_dir))
+
+
+def catalog_from_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draft a catalog from the linked files; write it and the files outside any assignment."""
+    files = file_blobs(spark, sf_dir).select("path")
+    _written(spark, draft.unplaced_files(files), "unplaced_files")
+    return draft.drafted_assignments(_written(spark, draft.draft_catalog(files), "draft_catalog"))

@@ -355,6 +355,24 @@ FROM d a JOIN d b ON a.session_id = b.session_id AND b.seq > a.seq
 GROUP BY a.session_id, a.seq, a.received_at
 """
 
+# Names compare byte by byte, which is the order of code points.
+CATALOG_FROM_FOLDER = """
+WITH files AS (
+  SELECT path, string_split(path, '/') AS parts FROM file_blobs
+),
+folders AS (
+  SELECT parts[1] AS course, parts[2] AS folder,
+         list({'label': parts[-1], 'path': path} ORDER BY path COLLATE BINARY) AS files
+  FROM files WHERE len(parts) >= 3 GROUP BY ALL
+)
+SELECT dense_rank() OVER (ORDER BY course COLLATE BINARY) - 1 AS course_pos, course AS course_id,
+       CASE WHEN contains(course, '_') THEN string_split(course, '_')[1] ELSE course END AS code,
+       CASE WHEN contains(course, '_') THEN course[instr(course, '_') + 1:] ELSE course END AS name,
+       row_number() OVER (PARTITION BY course ORDER BY folder COLLATE BINARY) - 1 AS assignment_pos,
+       folder AS assignment_id, files
+FROM folders
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "urgent_assignments": URGENT_ASSIGNMENTS,
@@ -395,4 +413,5 @@ REFERENCE_SQL = {
     "interactions_clean": INTERACTIONS_CLEAN,
     "course_selection_counts": COURSE_SELECTION_COUNTS,
     "late_arrivals": LATE_ARRIVALS,
+    "catalog_from_folder": CATALOG_FROM_FOLDER,
 }

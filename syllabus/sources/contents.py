@@ -22,27 +22,6 @@ def read_file_blobs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FILE_BLOBS_DDL).parquet(path)
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """List a folder of linked files as blob rows keyed by relative path.
-
-    Spark's ``binaryFile`` source reads every file below ``root`` in parallel;
-    paths come back as stored (not percent-encoded) and are made relative to
-    ``root``.  That source skips empty files and names starting with ``_`` or
-    ``.``, so a folder holding such files should be listed into a
-    ``file_blobs`` table by other means.
-    """
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
-             .load(root))
-    prefix = root.rstrip("/") + "/"
-    absolute = F.regexp_replace(F.col("path"), r"^file:", "")
-    start = F.instr(absolute, F.lit(prefix)) + F.lit(len(prefix))
-    return files.select(
-        F.substring(absolute, start, 1 << 30).alias("path"),
-        "content", F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"))
-
-
 def has_bom(content: Column) -> Column:
     """The bytes start with the UTF-8 byte-order mark."""
     return F.hex(F.substring(content, 1, 3)) == F.lit(_BOM_HEX)

@@ -142,9 +142,33 @@ def test_read_folder_of_files(spark, tmp_path):
     (root / "a b.py").write_bytes(b"hello\r\n")
     (root / "가.md").write_bytes(b"\xef\xbb\xbfbom \xff")
     (root / "sub dir" / "x%20y.txt").write_bytes(b"x")
-    from syllabus.sources.contents import contents_table, read_folder
-    got = {r.path: r.text for r in contents_table(read_folder(spark, str(root))).collect()}
-    assert got == {"a b.py": "hello\r\n", "가.md": "bom �", "sub dir/x%20y.txt": "x"}
+    (root / "_drafts" / ".hidden" / "deep").mkdir(parents=True)
+    (root / "_drafts" / ".hidden" / "deep" / "_empty.txt").write_bytes(b"")
+    (root / ".env#1").write_bytes(b"y")
+    from syllabus.sources.contents import contents_table
+    from syllabus.sources.folder import read_folder
+    expected = {"a b.py": "hello\r\n", "가.md": "bom �", "sub dir/x%20y.txt": "x",
+                "_drafts/.hidden/deep/_empty.txt": "", ".env#1": "y"}
+    for place in (str(root), f"file://{root}/"):
+        blobs = read_folder(spark, place)
+        assert {r.path: r.text for r in contents_table(blobs).collect()} == expected
+        assert {r.path: r.size_bytes for r in blobs.collect()}["a b.py"] == 7
+    (tmp_path / "nothing").mkdir()
+    assert read_folder(spark, str(tmp_path / "nothing")).count() == 0
+
+
+def test_folders_are_listed_by_several_tasks(tmp_path, monkeypatch):
+    from syllabus.sources import folder
+    monkeypatch.setattr(folder, "LISTING_TASKS", 3)
+    for i in range(4):
+        (tmp_path / str(i) / "below").mkdir(parents=True)
+        (tmp_path / str(i) / "below" / "f").write_bytes(b"")
+        (tmp_path / str(i) / "g").write_bytes(b"")
+    reader = folder.FolderReader(str(tmp_path))
+    parts = reader.partitions()
+    assert len(parts) == 5
+    found = [p for part in parts for b in reader.read(part) for p in b.column("path").to_pylist()]
+    assert sorted(found) == sorted(f"{i}/{x}" for i in range(4) for x in ("g", "below/f"))
 
 
 def test_read_valid_catalog_in_both_formats(spark, odd_dir):
