@@ -362,13 +362,13 @@ WITH files AS (
 ),
 folders AS (
   SELECT parts[1] AS course, parts[2] AS folder,
-         list({'label': parts[-1], 'path': path} ORDER BY path COLLATE BINARY) AS files
+         list({'label': parts[-1], 'path': path} ORDER BY path) AS files
   FROM files WHERE len(parts) >= 3 GROUP BY ALL
 )
-SELECT dense_rank() OVER (ORDER BY course COLLATE BINARY) - 1 AS course_pos, course AS course_id,
+SELECT dense_rank() OVER (ORDER BY course) - 1 AS course_pos, course AS course_id,
        CASE WHEN contains(course, '_') THEN string_split(course, '_')[1] ELSE course END AS code,
        CASE WHEN contains(course, '_') THEN course[instr(course, '_') + 1:] ELSE course END AS name,
-       row_number() OVER (PARTITION BY course ORDER BY folder COLLATE BINARY) - 1 AS assignment_pos,
+       row_number() OVER (PARTITION BY course ORDER BY folder) - 1 AS assignment_pos,
        folder AS assignment_id, files
 FROM folders
 """

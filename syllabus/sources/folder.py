@@ -23,8 +23,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from syllabus.schema import FILE_BLOBS_DDL
 from syllabus.session import materialize
 
-# Folders that are listed side by side, at least, where there are as many.
-LISTING_TASKS = 256
+# Tasks that list folders side by side.
+LISTING_TASKS = 128
 # Bytes that one task reads, about, and bytes handed on at once.
 TASK_BYTES = 128 << 20
 BATCH_BYTES = 16 << 20
@@ -37,9 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass
 class FolderPart(InputPartition):
-    """One folder, with or without what lies below its subfolders."""
+    """Folders to list, with or without what lies in their subfolders."""
 
-    folder: str
+    folders: list[str]
     deep: bool
 
 
@@ -55,17 +55,19 @@ class FolderReader(DataSourceReader):
             opened += level
             level = [x.path for folder in level for x in files.get_file_info(fs.FileSelector(folder))
                      if x.type == fs.FileType.Directory]
-        return [FolderPart(x, False) for x in opened] + [FolderPart(x, True) for x in level]
+        return [FolderPart(opened, False)] + [
+            FolderPart(level[i::LISTING_TASKS], True) for i in range(min(len(level), LISTING_TASKS))]
 
     def read(self, part: FolderPart) -> Iterator[pa.RecordBatch]:
         files, top = fs.FileSystem.from_uri(self.root)
-        found = [x for x in files.get_file_info(fs.FileSelector(part.folder, recursive=part.deep))
-                 if x.type == fs.FileType.File]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x.path[len(top.rstrip("/")) + 1:] for x in found], pa.string()),
-             pa.array([x.size for x in found], pa.int64()),
-             pa.array([x.mtime for x in found], pa.timestamp("us", "UTC"))],
-            ["path", "size_bytes", "modified_at"])
+        for folder in part.folders:
+            found = [x for x in files.get_file_info(fs.FileSelector(folder, recursive=part.deep))
+                     if x.type == fs.FileType.File]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x.path[len(top.rstrip("/")) + 1:] for x in found], pa.string()),
+                 pa.array([x.size for x in found], pa.int64()),
+                 pa.array([x.mtime for x in found], pa.timestamp("us", "UTC"))],
+                ["path", "size_bytes", "modified_at"])
 
 
 class FolderListing(DataSource):

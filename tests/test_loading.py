@@ -166,7 +166,7 @@ def test_folders_are_listed_by_several_tasks(tmp_path, monkeypatch):
         (tmp_path / str(i) / "g").write_bytes(b"")
     reader = folder.FolderReader(str(tmp_path))
     parts = reader.partitions()
-    assert len(parts) == 5
+    assert len(parts) == 4  # the top folder, and its four subfolders in three parts
     found = [p for part in parts for b in reader.read(part) for p in b.column("path").to_pylist()]
     assert sorted(found) == sorted(f"{i}/{x}" for i in range(4) for x in ("g", "below/f"))
 
