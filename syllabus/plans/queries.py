@@ -382,53 +382,6 @@ def approx_top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
-# --- incremental replay -----------------------------------------------------------
-
-def _arrival_cutoffs(interactions: DataFrame, parts: int):
-    """Scalar-subquery cutoffs splitting the arrival period into equal spans."""
-    span = interactions.select(
-        F.min(F.col("received_at").cast("double")).alias("lo"),
-        F.max(F.col("received_at").cast("double")).alias("hi"))
-    return [span.select(F.col("lo") + (F.col("hi") - F.col("lo")) * (i / parts)).scalar()
-            for i in range(1, parts)]
-
-
-def selection_replay_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replay in two runs split at an arrival cutoff; the second resumes.
-
-    Run one applies the rows received up to the cutoff (the middle of the
-    arrival period); run two applies only the rows received after it, starting
-    from the per-session state saved by run one.
-    """
-    from syllabus.streaming.replay_store import ReplayStore
-    cat = valid_catalog(spark, sf_dir)
-    raw = interactions_src.read_interactions(spark, table_path(sf_dir, "interactions"))
-    (cutoff,) = _arrival_cutoffs(raw, 2)
-    arrival = F.col("received_at").cast("double")
-    store = ReplayStore(spark, scratch_path(spark, "replay_store"))
-    store.apply(cat, raw.filter(arrival <= cutoff))
-    store.apply(cat, raw.filter(arrival > cutoff))
-    return store.replay()
-
-
-def session_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the log into a per-session state table, one arrival period at a time.
-
-    The arrival period is cut into three spans, merged newest first so that
-    late rows and sessions spanning several merges are exercised.
-    """
-    from syllabus.streaming.replay_store import ReplayStore
-    cat = valid_catalog(spark, sf_dir)
-    raw = interactions_src.read_interactions(spark, table_path(sf_dir, "interactions"))
-    first, second = _arrival_cutoffs(raw, 3)
-    arrival = F.col("received_at").cast("double")
-    store = ReplayStore(spark, scratch_path(spark, "state_store"))
-    store.apply(cat, raw.filter(arrival > second))
-    store.apply(cat, raw.filter((arrival > first) & (arrival <= second)))
-    store.apply(cat, raw.filter(arrival <= first))
-    return store.state()
-
-
 def final_page_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session's final page after replaying all of its actions."""
     cat = valid_catalog(spark, sf_dir)

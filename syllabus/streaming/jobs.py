@@ -3,8 +3,8 @@
 Every job keeps its progress in a checkpoint folder, so stopping it and
 starting it again with the same checkpoint continues where it stopped: the
 sources replay only uncommitted files, and each sink is exactly-once (the file
-sink commits through its metadata log; ``foreachBatch`` writers overwrite what
-a batch id produces, so a retried batch writes the same result again).
+sink commits through its metadata log; results that change gain a folder per batch,
+which a retried batch replaces).
 
 Rows may arrive days late and copies at any time, so deduplication remembers every
 ``(session_id, seq)`` and drops nothing else.  Its state grows with the number of
@@ -14,16 +14,18 @@ for long streams, which keeps it on disk.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syllabus.schema import FILE_BLOBS_DDL, INTERACTIONS_DDL, KNOWN_ACTIONS, SEARCH
 from syllabus.functions.text import trim_term
+from syllabus.operators.replay import REPLAY_COLUMNS, replay_selection
+from syllabus.operators.sessions import final_states
 from syllabus.session import materialize
 from syllabus.sources.contents import decode_text
-from syllabus.streaming.replay_store import ReplayStore
+from syllabus.streaming.results import newest, write_batch
+from syllabus.streaming.session_log import changed_stretches
 
 
 def read_action_stream(spark: SparkSession, source: str,
@@ -68,49 +70,20 @@ def clean_interactions_stream(stream: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def merge_into(path: str, keys: list[str], n_buckets: int = 64):
-    """A ``foreachBatch`` writer that upserts a batch into a bucketed table.
-
-    Rows are placed in ``bucket = pmod(xxhash64(keys), n_buckets)``; for the
-    buckets a batch touches, stored rows with the batch's keys are replaced
-    and the bucket is rewritten (staged first, then moved in with dynamic
-    partition overwrite).  Replaying a batch writes the same rows again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
-        fresh = materialize(batch.withColumn("bucket", bucket))
-        try:
-            stored = spark.read.parquet(path)
-            touched = fresh.select("bucket").distinct()
-            kept = (stored.join(touched, "bucket")
-                    .join(fresh.select(*keys), keys, "left_anti"))
-            merged = kept.unionByName(fresh.select(*stored.columns))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            merged = fresh
-        staged = materialize(merged)
-        (staged.hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
-    return write
-
-
 def search_term_counts_stream(stream: DataFrame, output: str, checkpoint: str,
                               available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Keep a table of searches per trimmed term, counting each action once.
+    """Count searches per trimmed term, each action once.
 
     The aggregation state holds one running count per term; in update mode a
-    micro-batch emits only the terms whose count changed, and those rows are
-    merged into the term table (partitioned by a hash bucket of the term), so
-    a batch rewrites only the buckets it touches.
+    micro-batch emits only the terms whose count changed, and ``output`` gains those
+    rows.  Read the counts with ``newest(spark, output, ["term"])``.
     """
     searches = (dedupe_stream(stream)
                 .filter((F.col("action") == F.lit(SEARCH)) & F.col("arg").isNotNull())
                 .select(trim_term(F.col("arg")).alias("term")))
     counts = searches.groupBy("term").agg(F.count(F.lit(1)).alias("n_actions"))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(merge_into(output, ["term"]))
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, output, batch_id))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
@@ -124,17 +97,29 @@ def contents_stream(stream: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def replay_stream(catalog: DataFrame, stream: DataFrame, store: ReplayStore,
-                  checkpoint: str, available_now: bool = True,
-                  interval: str | None = None) -> StreamingQuery:
-    """Apply every micro-batch of actions to a :class:`ReplayStore`.
+def replay_stream(catalog: DataFrame, stream: DataFrame, output: str, checkpoint: str,
+                  available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Replay sessions as their actions arrive, in any order and any number of times.
 
-    The store keeps per-session state across batches and restarts; applying a
-    batch twice changes nothing, so a retried batch is harmless.
+    Spark's keyed state holds each session's actions; a batch replays the stretches
+    between course clicks that have new ones, and ``output`` gains their states.  Read
+    the table with :func:`replayed`, and each session's current state with
+    :func:`session_states`.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply(catalog, batch)
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        # Written once: the replay reads its input several times, the state moves on once.
+        write_batch(replay_selection(catalog, materialize(batch)), output, batch_id)
 
-    writer = (stream.writeStream.foreachBatch(apply)
+    writer = (changed_stretches(stream).writeStream.outputMode("update").foreachBatch(replay)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
+
+
+def replayed(spark: SparkSession, output: str) -> DataFrame:
+    """The state after every action that a replay stream has seen."""
+    return newest(spark, output, ["session_id", "seq"]).select(*REPLAY_COLUMNS)
+
+
+def session_states(spark: SparkSession, output: str) -> DataFrame:
+    """One row per session: its last action and the state after it."""
+    return final_states(replayed(spark, output)).withColumnRenamed("seq", "last_seq")

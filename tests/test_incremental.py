@@ -1,40 +1,63 @@
-"""Applying the log in pieces gives the same tables as one full replay."""
+"""Replaying the log in pieces, with stops in between, equals one full replay."""
 
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from syllabus.sources.catalog import read_catalog, valid_courses
 from syllabus.sources.interactions import read_interactions
-from syllabus.streaming.replay_store import ReplayStore
+from syllabus.streaming import jobs
 from tests import brute
 
 
-def _store(spark, name):
-    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"{name}-{uuid.uuid4().hex}")
-    return ReplayStore(spark, root, n_buckets=4, chunk_rows=5)
+@pytest.fixture
+def places(spark):
+    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"pieces-{uuid.uuid4().hex}")
+    return [os.path.join(root, x) for x in ("landing", "results", "progress")]
 
 
-def test_batches_in_any_order_equal_full_replay(spark, odd_dir):
-    cat = valid_courses(read_catalog(spark, f"{odd_dir}/courses.parquet"))
+def test_pieces_and_a_stop_equal_full_replay(spark, odd_dir, places, monkeypatch):
+    source, out, progress = places
+    catalog = valid_courses(read_catalog(spark, f"{odd_dir}/courses.parquet"))
     raw = read_interactions(spark, f"{odd_dir}/interactions.parquet")
-    store = _store(spark, "pieces")
     piece = F.pmod(F.xxhash64("session_id", "seq", F.lit("split")), F.lit(3))
+    run = lambda: jobs.replay_stream(
+        catalog, jobs.read_action_stream(spark, source), out, progress).awaitTermination()
     # Newest piece first, so most sessions get rows below already applied ones.
-    for k in (2, 0, 1):
-        store.apply(cat, raw.filter(piece == k))
+    raw.filter(piece == 2).write.mode("append").parquet(source)
+    run()
+
+    # The second piece stops halfway through its results; some are already written.
+    raw.filter(piece == 0).write.mode("append").parquet(source)
+    write = jobs.write_batch
+
+    def stop_halfway(rows, path, batch_id):
+        write(rows.filter("seq % 2 = 0"), path, batch_id)
+        raise RuntimeError("stopped for the test")
+    monkeypatch.setattr(jobs, "write_batch", stop_halfway)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(jobs, "write_batch", write)
+    raw.filter(piece == 1).write.mode("append").parquet(source)
+    run()
     expected = brute.replay_rows(odd_dir)
-    assert {tuple(r) for r in store.replay().collect()} == expected
+    found = [tuple(r) for r in jobs.replayed(spark, out).collect()]
+    assert len(found) == len(expected) and set(found) == expected
 
     last = {}
     for row in expected:
         if row[0] not in last or row[1] > last[row[0]][1]:
             last[row[0]] = row
-    want_state = {(s, r[1]) + r[2:] for s, r in last.items()}
-    assert {tuple(r) for r in store.state().collect()} == want_state
-
-    # A repeated batch changes nothing.
-    store.apply(cat, raw.filter(piece == 0))
-    assert {tuple(r) for r in store.replay().collect()} == expected
-    assert store.state().count() == len(want_state)
+    states = jobs.session_states(spark, out)
+    assert states.columns[1] == "last_seq"
+    assert sorted(map(tuple, states.collect()), key=str) == sorted(last.values(), key=str)
+
+    # A piece that is delivered again has nothing to replay.
+    raw.filter(piece == 0).write.mode("append").parquet(source)
+    run()
+    batches = spark.read.parquet(out).groupBy("batch").count()
+    assert {r.batch for r in batches.collect()} == {0, 1, 2}
+    assert jobs.replayed(spark, out).count() == len(expected)
