@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from syllabus.functions.colors import resolved_accent
 from syllabus.functions.text import assignment_matches, trim_term
-from syllabus.operators.replay import course_lookup
+from syllabus.operators.replay import course_lookup, is_action
 from syllabus.operators.scan import (CHUNK_ROWS, chunk_bounds, chunk_of, earlier_maximum,
                                      later_minimum, previous_value)
+from syllabus.operators.summary import n_assignments
 from syllabus.schema import SEARCH, SELECT_COURSE
 from syllabus.session import materialize
 
@@ -58,16 +60,16 @@ def _grams(text: Column, k: int) -> Column:
         F.sequence(F.lit(1), n), lambda i: F.substring(text, i, k))))
 
 
-def term_match_counts(assignments: DataFrame, terms: DataFrame) -> DataFrame:
-    """Catalog-wide number of assignments matching each term in ``terms``.
+def term_matches(assignments: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each term in ``terms`` with the assignments that it matches.
 
     Substring search of many terms over many assignments is a join on an
     n-gram index instead of pairing every term with every assignment: each
     searchable field contributes its distinct 1-, 2- and 3-grams; a term can
     only occur in a field that holds all of its grams, so each term is joined
     to the assignments holding its rarest gram (of length ``min(len, 3)``) and
-    those candidates are verified with the exact match rule.  The empty term
-    matches every assignment.
+    those candidates are verified with the exact match rule.  The empty term,
+    which matches every assignment, is left out.
     """
     lowered = terms.select("term", F.lower("term").alias("_lt"))
     term_grams = lowered.filter(F.length("_lt") >= GRAM).select(
@@ -96,10 +98,15 @@ def term_match_counts(assignments: DataFrame, terms: DataFrame) -> DataFrame:
               .agg(F.min_by("gram", F.coalesce("_freq", F.lit(0))).alias("gram")))
     candidates = rarest.join(index, "gram").select("term", "_lt", "course_pos", "assignment_pos")
     searchable = assignments.select("course_pos", "assignment_pos", "title", "summary", "tags")
-    verified = candidates.join(searchable, ["course_pos", "assignment_pos"]).filter(
-        assignment_matches(F.struct("title", "summary", "tags"), F.col("_lt")))
-    counts = verified.groupBy("term").agg(F.count(F.lit(1)).alias("n_matches"))
+    return candidates.join(searchable, ["course_pos", "assignment_pos"]).filter(
+        assignment_matches(F.struct("title", "summary", "tags"), F.col("_lt"))).select(
+        "term", "course_pos", "assignment_pos")
+
 
+def term_match_counts(assignments: DataFrame, terms: DataFrame) -> DataFrame:
+    """Catalog-wide number of assignments matching each term in ``terms``."""
+    counts = term_matches(assignments, terms).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_matches"))
     total = assignments.select(F.count(F.lit(1))).scalar()
     return (terms.join(counts, "term", "left")
             .select("term", F.when(F.lower("term") == "", total)
@@ -115,6 +122,63 @@ def search_term_matches(assignments: DataFrame, actions: DataFrame) -> DataFrame
     return counts.join(matches, "term").select("term", "n_actions", "n_matches")
 
 
+def search_term_matches_by_course(catalog: DataFrame, assignments: DataFrame,
+                                  actions: DataFrame) -> DataFrame:
+    """Per typed term and course it reaches: times searched and matches in that course.
+
+    The empty term reaches every course that has assignments, with all of them.
+    """
+    counts = materialize(search_rows(actions).groupBy("term").agg(F.count(F.lit(1)).alias("n_actions")))
+    found = term_matches(assignments, counts.select("term")).groupBy("term", "course_pos").agg(
+        F.count(F.lit(1)).alias("n_matches"))
+    everything = catalog.select(
+        F.lit("").alias("term"), "course_pos",
+        F.size(F.col("assignments.id")).cast("bigint").alias("n_matches")).filter("n_matches > 0")
+    return (found.unionByName(everything).join(counts, "term")
+            .join(catalog.select("course_pos", F.col("id").alias("course_id")), "course_pos")
+            .select("term", "course_pos", "course_id", "n_actions", "n_matches"))
+
+
+def last_clicked(actions: DataFrame) -> DataFrame:
+    """Per session: the course id it clicked last, NULL without a course click.
+
+    Nothing else decides which course a session ends on, so no replay is needed.
+    """
+    return actions.groupBy("session_id").agg(F.max_by("arg", F.when(
+        is_action(SELECT_COURSE), F.col("seq"))).alias("clicked_id"))
+
+
+def final_page_header(catalog: DataFrame, actions: DataFrame) -> DataFrame:
+    """The course header that each session's final page shows, defaults applied."""
+    first_pos = catalog.select(F.min("course_pos")).scalar()
+    landed = last_clicked(actions).join(
+        course_lookup(catalog), F.col("clicked_id") == F.col("_click_id"), "left").select(
+        "session_id", F.coalesce("_hit_pos", first_pos).alias("course_pos"))
+    return landed.join(catalog, "course_pos").select(
+        "session_id", "course_pos", F.col("id").alias("course_id"), "code", "name", "summary",
+        F.coalesce("tags", F.array().cast("array<string>")).alias("tags"),
+        resolved_accent(F.col("accent")).alias("accent"))
+
+
+def course_cards_for_selection(catalog: DataFrame, actions: DataFrame) -> DataFrame:
+    """The cards that are active for the course id each session selected last.
+
+    Several courses may share the id.  When none has it, the first course, which the page
+    falls back to, stands there inactive.  A session without a course click has the first
+    course's id selected.
+    """
+    card = F.struct("course_pos", F.col("id").alias("course_id"), "code", "name", "summary",
+                    n_assignments().alias("n_assignments"))
+    first = catalog.select(F.min_by(card, "course_pos")).scalar()
+    selected = last_clicked(actions).select(
+        "session_id", F.coalesce("clicked_id", first["course_id"]).alias("selected_id"))
+    cards = catalog.select(F.col("id").alias("_id"), card.alias("_card"))
+    return selected.join(cards, F.col("selected_id") == F.col("_id"), "left").select(
+        "session_id", "selected_id", F.coalesce("_card", first).alias("card"),
+        F.col("_id").isNotNull().alias("is_active")).filter("card is not null").select(
+        "session_id", "selected_id", "card.*", "is_active")
+
+
 def session_summary(actions: DataFrame, replay: DataFrame) -> DataFrame:
     """One row per session: counts, time span and where it ended."""
     totals = actions.groupBy("session_id").agg(

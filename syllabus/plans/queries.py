@@ -422,3 +422,17 @@ def catalog_from_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = file_blobs(spark, sf_dir).select("path")
     _written(spark, draft.unplaced_files(files), "unplaced_files")
     return draft.drafted_assignments(_written(spark, draft.draft_catalog(files), "draft_catalog"))
+
+
+def search_term_matches_by_course(spark: SparkSession, sf_dir: str) -> DataFrame:
+    cat = valid_catalog(spark, sf_dir)
+    return sessions.search_term_matches_by_course(cat, flatten.searchable_assignments(cat),
+                                                  actions(spark, sf_dir))
+
+
+def final_page_header(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.final_page_header(valid_catalog(spark, sf_dir), actions(spark, sf_dir))
+
+
+def course_cards_for_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.course_cards_for_selection(valid_catalog(spark, sf_dir), actions(spark, sf_dir))

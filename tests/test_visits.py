@@ -140,3 +140,36 @@ def test_medians_and_ranks(spark):
     got = sorted((r["rank"], r.t, r.v) for r in ranked.collect())
     assert [x[0] for x in got] == list(range(len(got)))
     assert [x[1:] for x in got] == sorted(x[1:] for x in got)
+
+
+def test_matches_by_course(spark, folder, states):
+    typed = Counter(a["term"] for own in states.values() for a in own
+                    if a["action"] == "search" and a["arg"] is not None)
+    expected = set()
+    for course in brute.load_courses(folder):
+        for term, n in typed.items():
+            found = sum(brute.matches(a, term.lower()) for a in course["assignments"])
+            if found:
+                expected.add((term, course["course_pos"], course["id"], n, found))
+    assert rows(queries.search_term_matches_by_course(spark, folder)) == expected
+
+
+def test_final_header_and_cards(spark, folder, states):
+    courses = brute.load_courses(folder)
+    headers, cards = set(), set()
+    for sid, own in states.items():
+        clicked = [a["arg"] for a in own if a["action"] == "select_course" and a["arg"] is not None]
+        selected = clicked[-1] if clicked else courses[0]["id"]
+        active = [c for c in courses if c["id"] == selected]
+        shown = (active or courses)[0] if clicked else courses[0]
+        headers.add((sid, *[shown[k] for k in ("course_pos", "id", "code", "name", "summary")],
+                     tuple(shown["tags"] or ()), shown["accent"] or "#7ff0d5"))
+        cards |= {(sid, selected, *[c[k] for k in ("course_pos", "id", "code", "name", "summary")],
+                   len(c["assignments"]), bool(active)) for c in active or courses[:1]}
+    got = {tuple(tuple(x) if isinstance(x, list) else x for x in r)
+           for r in queries.final_page_header(spark, folder).collect()}
+    assert got == headers
+    assert rows(queries.course_cards_for_selection(spark, folder)) == cards
+    none = queries.valid_catalog(spark, folder).limit(0)
+    from syllabus.operators import sessions
+    assert sessions.course_cards_for_selection(none, queries.actions(spark, folder)).count() == 0
