@@ -207,7 +207,12 @@ def leader_pairs(rest: DataFrame, condition: Column) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets have at least this Jaccard similarity."""
+    """The pairs ``a``, ``b`` whose sets have at least this Jaccard similarity.
+
+    Sets are much larger than pairs, so only those that a pair needs are sent around.
+    """
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = sets.join(needed, "id", "left_semi")
     common = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.selectExpr("id as a", "shingles as left"), "a")
             .join(sets.selectExpr("id as b", "shingles as right"), "b")
@@ -254,7 +259,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         seats = rest.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(leaders)).alias("seat")).agg(
             F.min_by("id", F.struct(F.try_divide("own", "size"), "id")).alias("id"))
         rest = rest.join(seats.select("band", "id", F.lit(True).alias("leads")), ["band", "id"], "left")
-        pairs = leader_pairs(rest, may_link(threshold) & sketches_agree(threshold))
+        pairs = staging.save(leader_pairs(rest, may_link(threshold) & sketches_agree(threshold)))
         similar = staging.save(similar_pairs(pairs, sets, threshold))
         left = rest.filter("leads is null").drop("leads")
         if not similar.isEmpty():
