@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from syllabus.session import scratch_path
 
 
+BATCH_BYTES = 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Makes Spark hand texts to Python in small batches, which a task holds several times."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 class Staging:
     """Writes intermediate results once as Parquet and reads them back.
 
@@ -16,6 +24,7 @@ class Staging:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.name, self.paths = spark, name, {}
+        limit_batches(spark)
 
     def save(self, df: DataFrame) -> DataFrame:
         path = scratch_path(self.spark, self.name)
