@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syllabus.llm import mixing, near_duplicates, packing, quality, queries, repeats
-from syllabus.llm.staging import Staging
+from syllabus.llm.staging import Staging, limit_batches
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality model, trained on the labelled ones, rejects."""
+    limit_batches(spark)
     score = quality.scorer(queries.quality_model(docs, queries.read(spark, folder, "labels")))
     return docs.filter(score("text") >= queries.QUALITY_THRESHOLD)
 
