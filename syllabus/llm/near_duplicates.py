@@ -211,7 +211,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 
     Sets are much larger than pairs, so only those that a pair needs are sent around.
     """
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = sets.join(needed, "id", "left_semi")
     common = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.selectExpr("id as a", "shingles as left"), "a")
