@@ -79,8 +79,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, Column], share: float = 0.6,
     given = None
     for depth, level in enumerate(levels):
         above = levels[:depth]
+        # Text below a node without weight can't be used, so it is no capacity further up.
+        open_below = F.forall(F.array(F.lit(1.0), *[f"weight_{x}" for x in levels[depth + 1:]]),
+                              lambda weight: weight > 0)
         nodes = leaves.groupBy(*above, level).agg(
-            (F.sum("available") * float(max_epochs)).alias("capacity"),
+            F.sum(F.when(open_below, F.col("available")).otherwise(0) * float(max_epochs)).alias("capacity"),
             F.max(f"weight_{level}").alias("weight"))
         nodes = (nodes.withColumn("budget", F.lit(share * (total or 0))) if given is None else
                  nodes.join(given.select(*above, F.col("share").alias("budget")), above))
