@@ -14,7 +14,8 @@ from syllabus.operators.ranks import exact_medians
 from syllabus.operators.replay import is_action, picked_position
 from syllabus.operators.scan import CHUNK_ROWS, next_value, previous_value
 from syllabus.operators.sessions import shown_positions
-from syllabus.schema import SEARCH, SELECT_COURSE
+from syllabus.schema import COPY_COMMAND, SEARCH, SELECT_COURSE
+from syllabus.session import materialize
 
 _ASSIGNMENT = ["course_pos", "assignment_pos"]
 
@@ -58,6 +59,25 @@ def assignment_viewing_time(visits: DataFrame) -> DataFrame:
         (F.col("median") / 1e6).alias("median_seconds"))
 
 
+def command_copies(catalog: DataFrame, assignments: DataFrame, replay_with_actions: DataFrame) -> DataFrame:
+    """Per command that an assignment offers: sessions that saw it, sessions that copied it, copies.
+
+    A copy counts for the assignment on screen if that offers exactly the copied text.
+    Commands that nobody saw or copied have zeros.
+    """
+    commands = F.array_distinct(F.flatten(F.filter("run.commands", lambda c: c.isNotNull())))
+    offered = assignments.select(*_ASSIGNMENT, F.explode(commands).alias("command")).filter("command <> ''")
+    seen = materialize(replay_with_actions.join(
+        shown_positions(catalog, replay_with_actions), ["course_pos", "term", "visible_id"]).select(
+        "session_id", *_ASSIGNMENT, F.when(is_action(COPY_COMMAND), F.col("arg")).alias("command")))
+    shown = seen.groupBy(*_ASSIGNMENT).agg(F.countDistinct("session_id").alias("n_sessions_shown"))
+    copied = seen.filter("command is not null").groupBy(*_ASSIGNMENT, "command").agg(
+        F.countDistinct("session_id").alias("n_sessions_copied"), F.count(F.lit(1)).alias("n_copies"))
+    return (offered.join(shown, _ASSIGNMENT, "left").join(copied, [*_ASSIGNMENT, "command"], "left")
+            .select(*_ASSIGNMENT, "command", *[F.coalesce(c, F.lit(0)).alias(c) for c in
+                                               ("n_sessions_shown", "n_sessions_copied", "n_copies")]))
+
+
 def search_click_through(replay_with_actions: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per search text: how many searches led to a menu click, and how far down it was.
 

@@ -436,3 +436,9 @@ def final_page_header(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def course_cards_for_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sessions.course_cards_for_selection(valid_catalog(spark, sf_dir), actions(spark, sf_dir))
+
+
+def command_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per offered command: how many sessions saw it and how many copied it."""
+    return visits.command_copies(valid_catalog(spark, sf_dir), assignment_rows(spark, sf_dir),
+                                 replay(spark, sf_dir, keep_actions=True))

@@ -65,3 +65,6 @@ SELECT_COURSE = "select_course"
 SEARCH = "search"
 SELECT_ASSIGNMENT = "select_assignment"
 KNOWN_ACTIONS = [SELECT_COURSE, SEARCH, SELECT_ASSIGNMENT]
+
+# Leaves the page as it is: copying one of the shown assignment's commands.
+COPY_COMMAND = "copy_command"

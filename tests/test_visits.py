@@ -173,3 +173,20 @@ def test_final_header_and_cards(spark, folder, states):
     none = queries.valid_catalog(spark, folder).limit(0)
     from syllabus.operators import sessions
     assert sessions.course_cards_for_selection(none, queries.actions(spark, folder)).count() == 0
+
+
+def test_command_copies(spark, folder, states):
+    saw, copied = defaultdict(set), defaultdict(list)
+    for sid, own in states.items():
+        for a in own:
+            saw[a["place"]].add(sid)
+            if a["action"] == "copy_command" and a["arg"] is not None:
+                copied[a["place"], a["arg"]].append(sid)
+    expected = set()
+    for c, i, a in brute.all_assignments(brute.load_courses(folder)):
+        for command in {x for b in a["run"] or [] if b for x in b["commands"] or [] if x}:
+            by = copied[(c, i), command]
+            expected.add((c, i, command, len(saw[c, i]), len(set(by)), len(by)))
+    assert rows(queries.command_copies(spark, folder)) == expected
+    if folder.endswith("odd"):  # the smallest table has no copies of offered commands
+        assert any(x[5] for x in expected)
