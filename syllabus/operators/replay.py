@@ -19,13 +19,10 @@ How it runs on Spark:
   :func:`~syllabus.operators.scan.fill_forward`;
 * matches depend only on ``(course, term)``, so they are computed once per
   distinct pair from the course row and joined to the actions;
-* a course click, a valid pick, or a search whose matches all share one id
-  sets the selection outright ("anchor"); only searches between two anchors
-  depend on the previous selection, and a search matching every id of the
-  course cannot change it.  That chain
-  is folded in order by a vectorised Python step over rows partitioned by
-  ``(session, anchor)`` and sorted by ``seq``; it streams, so memory stays
-  constant however long a chain is.
+* a course click, a valid pick, or a search whose matches all share one id sets the
+  selection outright, and a search matching every id of the course cannot change it; all
+  other searches depend on the selection before them, which
+  :mod:`~syllabus.operators.selection` follows in stretches of each session at a time.
 
 An optional per-session initial state lets a replay resume after rows that were
 already applied (incremental and streaming replays).
@@ -33,32 +30,18 @@ already applied (incremental and streaming replays).
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syllabus.functions.text import matching_ids, trim_term
 from syllabus.operators.scan import CHUNK_ROWS, fill_forward
+from syllabus.operators.selection import STRETCH_ROWS, replay_selected
 from syllabus.schema import SEARCH, SELECT_ASSIGNMENT, SELECT_COURSE
+from syllabus.session import materialize
 
 REPLAY_COLUMNS = ["session_id", "seq", "course_pos", "course_id", "term",
                   "selected_id", "visible_id", "status"]
 
-# Sentinel anchor position for the rows before a session's first anchor.
-_START = -(2 ** 63)
-
-# The fold below runs in Python workers; pickling this module's functions by
-# value lets it run where the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FOLD_SCHEMA = ("session_id bigint, seq bigint, action string, arg string, "
-                "course_pos bigint, course_id string, term string, n_matches int, "
-                "selected_id string")
-
 
 def is_action(action: str) -> Column:
     """The row is this action, spelled exactly, and has an argument."""
@@ -117,40 +100,6 @@ def match_lists(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
         F.size(F.array_distinct(F.col("assignments.id"))).alias("n_distinct_ids"))
 
 
-def _fold_selection(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ordered fold of the selection inside each ``(session, anchor)`` run.
-
-    Rows arrive sorted by session, anchor and seq.  A run starts from its
-    anchor's value; a search with matches keeps the selection when one of its
-    matches has that id, otherwise moves to its first match.
-    """
-    current_key = None
-    selected = None
-    for pdf in batches:
-        sessions = pdf["session_id"].to_numpy()
-        anchors = pdf["anchor_seq"].to_numpy()
-        anchor_values = pdf["anchor_value"].to_numpy()
-        search_ids = pdf["search_ids"].to_numpy()
-        out = [None] * len(pdf)
-        for i in range(len(pdf)):
-            key = (sessions[i], anchors[i])
-            if key != current_key:
-                current_key = key
-                selected = anchor_values[i]
-            ids = search_ids[i]
-            if ids is not None and len(ids) > 0:
-                if selected not in set(ids.tolist()):
-                    selected = ids[0]
-            out[i] = selected
-        yield pd.DataFrame({
-            "session_id": pdf["session_id"], "seq": pdf["seq"],
-            "action": pdf["action"], "arg": pdf["arg"],
-            "course_pos": pdf["course_pos"], "course_id": pdf["course_id"],
-            "term": pdf["term"], "n_matches": pdf["n_matches"],
-            "selected_id": pd.Series(out, dtype=object),
-        })
-
-
 def replay_selection(catalog: DataFrame, actions: DataFrame,
                      initial_state: DataFrame | None = None,
                      keep_actions: bool = False,
@@ -199,6 +148,8 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
                    F.when(has_init, F.col("_init_term")), F.lit("")).alias("term"),
         F.when(has_init, F.col("_init_sel")).otherwise(first_sel).alias("_start_sel"))
 
+    state = materialize(state)
+
     # Matches per distinct (course, term), joined back to every action.
     pairs = state.select("course_pos", "term").distinct()
     matches = match_lists(catalog, pairs)
@@ -207,31 +158,18 @@ def replay_selection(catalog: DataFrame, actions: DataFrame,
     ids = F.col("match_ids")
     n = F.coalesce(F.size(ids), F.lit(0))
     pick = picked_position(n)
-    # A search whose matches all share one id selects it whatever came before,
-    # so it starts a new run just like a click or a valid pick.
+    # A search whose matches all share one id selects it whatever came before.
     single = is_action(SEARCH) & (F.col("n_distinct_matches") == 1)
-    anchor_ev = (F.when(is_action(SELECT_COURSE), F.struct(F.col("seq").alias("s"), F.get(ids, 0).alias("v")))
-                 .when(pick.isNotNull(), F.struct(F.col("seq").alias("s"),
-                                            F.get(ids, pick.cast("int")).alias("v")))
-                 .when(single, F.struct(F.col("seq").alias("s"), F.get(ids, 0).alias("v"))))
     # The selection is always one of the course's ids, so a search matching
-    # every id of the course cannot change it and needs no fold step.
+    # every id of the course cannot change it.
     covers_all = F.col("n_distinct_matches") == F.col("n_distinct_ids")
-    state = state.select(
-        "session_id", "seq", "action", "arg", "course_pos", "course_id", "term", "_start_sel",
-        n.cast("int").alias("n_matches"),
-        anchor_ev.alias("_anchor_ev"),
-        F.when(is_action(SEARCH) & (n > 0) & ~covers_all & ~single, ids).alias("search_ids"))
-
-    anchored = fill_forward(state, ["session_id"], "seq", ["_anchor_ev"], chunk_rows=chunk_rows)
-    fold_in = anchored.select(
-        "session_id", "seq", "action", "arg", "course_pos", "course_id", "term", "n_matches", "search_ids",
-        F.coalesce(F.col("_anchor_ev_filled.s"), F.lit(_START)).alias("anchor_seq"),
-        F.when(F.col("_anchor_ev_filled").isNotNull(), F.col("_anchor_ev_filled.v"))
-        .otherwise(F.col("_start_sel")).alias("anchor_value"))
-    folded = (fold_in.repartition("session_id", "anchor_seq")
-              .sortWithinPartitions("session_id", "anchor_seq", "seq")
-              .mapInPandas(_fold_selection, _FOLD_SCHEMA))
+    folded = replay_selected(state.select(
+        "session_id", "seq", "action", "arg", "course_pos", "course_id", "term",
+        n.cast("int").alias("n_matches"), F.col("_start_sel").alias("start_id"),
+        F.coalesce(is_action(SELECT_COURSE) | pick.isNotNull() | single, F.lit(False)).alias("is_set"),
+        F.get(ids, F.coalesce(pick.cast("int"), F.lit(0))).alias("set_id"),
+        F.when(is_action(SEARCH) & (n > 0) & ~covers_all & ~single, ids).alias("search_ids")),
+        min(chunk_rows, STRETCH_ROWS))
 
     status = (F.when(F.col("n_matches") > 0, F.lit("ok"))
               .when(F.col("term") != F.lit(""), F.lit("no_results"))

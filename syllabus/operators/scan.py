@@ -15,9 +15,8 @@ can hold a large share of all rows), so the scans here run in two levels:
    scanned across chunks (a hot key has few summary rows), and the carried
    value is joined back.
 
-Only keys above ``chunk_rows`` need a width; there are at most
-``rows / chunk_rows`` of them, so that table has a proven size bound and is
-broadcast.
+Only keys above ``chunk_rows`` need a width.  They are written to a table first, so
+that Spark knows its size and broadcasts it only while it is small.
 
 Each scan reads its input twice (rows and summaries), so the input is first
 materialized in the checkpoint folder; otherwise every upstream stage would
@@ -62,8 +61,8 @@ def with_chunks(df: DataFrame, keys: Sequence[str], order: str,
     ``order`` must be an integral column.  Chunks are numbered in ``order``
     order within each key.
     """
-    big = chunk_bounds(df, keys, order, chunk_rows)
-    joined = df.join(F.broadcast(big), list(keys), "left")
+    big = materialize(chunk_bounds(df, keys, order, chunk_rows))
+    joined = df.join(big, list(keys), "left")
     return joined.select(*[F.col(c) for c in df.columns], chunk_of(F.col(order)).alias("_chunk"))
 
 
@@ -172,3 +171,26 @@ def next_value(df: DataFrame, keys: Sequence[str], order: str, column: str,
     turned = df.withColumn("_turned", F.bitwise_not(F.col(order)))
     return previous_value(turned, keys, "_turned", column, chunk_rows,
                           name or f"{column}_next").drop("_turned")
+
+
+def earlier_count(df: DataFrame, keys: Sequence[str], order: str, flag: str,
+                  chunk_rows: int = CHUNK_ROWS, name: str = "n_earlier") -> DataFrame:
+    """Adds how many rows of the same key with a smaller order have ``flag`` set.
+
+    Rows that tie on ``order`` don't count each other.  Keys may be many and small, so only
+    those with several chunks have their chunks summed up.
+    """
+    rows = materialize(df)
+    big = materialize(chunk_bounds(rows, keys, order, chunk_rows))
+    marked = F.col(flag).cast("bigint")
+    chunked = rows.join(big, list(keys), "left").select(*df.columns, chunk_of(F.col(order)).alias("_chunk"))
+    local_w = (Window.partitionBy(*keys, "_chunk").orderBy(order)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    local = chunked.withColumn("_local_n", F.coalesce(F.sum(marked).over(local_w), F.lit(0)))
+    sums = (rows.join(big, list(keys)).groupBy(*keys, chunk_of(F.col(order)).alias("_chunk"))
+            .agg(F.sum(marked).alias("_n")))
+    carry_w = (Window.partitionBy(*keys).orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = materialize(sums.select(*keys, "_chunk", F.sum("_n").over(carry_w).alias("_in_n")))
+    return local.join(carried, [*keys, "_chunk"], "left").select(
+        *df.columns, (F.col("_local_n") + F.coalesce("_in_n", F.lit(0))).alias(name))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from syllabus.functions.colors import resolved_accent
 from syllabus.functions.text import assignment_matches, trim_term
 from syllabus.operators.replay import course_lookup, is_action
-from syllabus.operators.scan import (CHUNK_ROWS, chunk_bounds, chunk_of, earlier_maximum,
-                                     later_minimum, previous_value)
+from syllabus.operators.scan import (CHUNK_ROWS, earlier_count, earlier_maximum, later_minimum,
+                                     previous_value)
 from syllabus.operators.summary import n_assignments
 from syllabus.schema import SEARCH, SELECT_COURSE
 from syllabus.session import materialize
@@ -291,65 +291,39 @@ def replay_visible_details(catalog: DataFrame, replay: DataFrame,
                       "title", "preview_type", "load_status")
 
 
-# Rows per seq chunk when counting overtaking rows exactly; it bounds the
-# row-by-row comparisons made for each late row.
-LATE_CHUNK_ROWS = 4096
+def late_arrivals(actions: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Actions that arrived after a later action of the same session, and after how many.
 
-
-def late_arrivals(actions: DataFrame, chunk_rows: int = CHUNK_ROWS,
-                  count_chunk_rows: int = LATE_CHUNK_ROWS) -> DataFrame:
-    """Actions that arrived after a later action of the same session.
-
-    A row is late when some row with a larger ``seq`` arrived strictly earlier;
-    that test is the skew-safe :func:`later_minimum` of ``received_at``.
-
-    Its overtakers are then counted exactly with work that follows the answer:
-    every overtaker arrived before the late row, so its ``seq`` is at most the
-    largest ``seq`` seen before the late row arrived (the skew-safe
-    :func:`earlier_maximum` in arrival order).  The late row is paired only with
-    the small ``seq`` chunks between its own ``seq`` and that bound; a chunk
-    that arrived wholly earlier and lies wholly above the late row adds its
-    size, and only the boundary chunks are compared row by row.
+    Two skew-safe scans find the rows that were overtaken or overtook another; all others
+    are done.  The overtaking pairs among them are counted as in a merge sort.  Ranges of
+    ``seq`` are halved again and again, so any two rows are in different halves of exactly one
+    range.  There, a row of the lower half counts those of the upper half that arrived
+    before it.  Each row takes part once for each halving, whatever the pairs are.
     """
     rows = materialize(actions.select(
-        "session_id", "seq", "received_at",
-        F.unix_micros("received_at").alias("_arrival")))
-    flagged = later_minimum(rows, ["session_id"], "seq", "received_at",
-                            chunk_rows=chunk_rows, name="_later_min")
-    reach = earlier_maximum(rows, ["session_id"], "_arrival", "seq",
-                            chunk_rows=chunk_rows, name="_reach")
-    late = (flagged.filter(F.col("_later_min") < F.col("received_at"))
-            .join(reach.select("session_id", "seq", "_reach"), ["session_id", "seq"])
-            .select("session_id", F.col("seq").alias("_lseq"),
-                    F.col("received_at").alias("_lrecv"), "_reach"))
-
-    # Small chunks: their width table is joined, not broadcast.
-    bounds = chunk_bounds(rows, ["session_id"], "seq", count_chunk_rows)
-    chunked = materialize(rows.join(bounds, "session_id", "left").select(
-        "session_id", "seq", "received_at", chunk_of(F.col("seq")).alias("_chunk")))
-    stats = chunked.groupBy("session_id", "_chunk").agg(
-        F.count(F.lit(1)).alias("_size"), F.min("seq").alias("_min_seq"),
-        F.max("seq").alias("_max_seq"), F.min("received_at").alias("_min_recv"),
-        F.max("received_at").alias("_max_recv"))
-    spans = late.join(bounds, "session_id", "left").select(
-        "session_id", "_lseq", "_lrecv",
-        F.explode(F.sequence(chunk_of(F.col("_lseq")), chunk_of(F.col("_reach")))).alias("_chunk"))
-    touching = spans.join(stats, ["session_id", "_chunk"]).filter(
-        (F.col("_max_seq") > F.col("_lseq")) & (F.col("_min_recv") < F.col("_lrecv")))
-    whole = (F.col("_min_seq") > F.col("_lseq")) & (F.col("_max_recv") < F.col("_lrecv"))
-    full_counts = touching.filter(whole).groupBy("session_id", "_lseq", "_lrecv").agg(
-        F.sum("_size").alias("_full"))
-    partial = touching.filter(~whole).select("session_id", "_lseq", "_lrecv", "_chunk")
-    pairs = partial.join(chunked, ["session_id", "_chunk"]).filter(
-        (F.col("seq") > F.col("_lseq")) & (F.col("received_at") < F.col("_lrecv")))
-    partial_counts = pairs.groupBy("session_id", "_lseq", "_lrecv").agg(
-        F.count(F.lit(1)).alias("_part"))
-    out = (late.join(full_counts, ["session_id", "_lseq", "_lrecv"], "left")
-           .join(partial_counts, ["session_id", "_lseq", "_lrecv"], "left"))
-    return out.select(
-        "session_id", F.col("_lseq").alias("seq"), F.col("_lrecv").alias("received_at"),
-        (F.coalesce("_full", F.lit(0)) + F.coalesce("_part", F.lit(0))).cast("bigint")
-        .alias("n_overtaking"))
+        "session_id", "seq", "received_at", F.unix_micros("received_at").alias("_arrival")))
+    flagged = later_minimum(rows, ["session_id"], "seq", "_arrival", chunk_rows, "_later_min")
+    flagged = earlier_maximum(flagged, ["session_id"], "seq", "_arrival", chunk_rows, "_earlier_max")
+    involved = flagged.select(
+        "*", (F.col("_later_min") < F.col("_arrival")).alias("_late"),
+        (F.col("_earlier_max") > F.col("_arrival")).alias("_overtook")).filter("_late or _overtook")
+
+    # Numbers that differ first in bit k, counted from the lowest, share all bits above it.
+    # Turning the sign bit makes the order of the bits that of the numbers.
+    involved = materialize(involved.withColumn("_bits", F.col("seq").bitwiseXOR(F.lit(-2 ** 63))))
+    spread = involved.groupBy("session_id").agg(
+        F.expr("bit_or(_bits) ^ bit_and(_bits)").alias("_differ"))
+    halves = (involved.join(spread, "session_id")
+              .withColumn("_level", F.explode(F.filter(
+                  F.sequence(F.lit(0), F.lit(63)), lambda k: F.call_function("getbit", "_differ", k) == 1)))
+              .withColumn("_upper", F.call_function("getbit", "_bits", F.col("_level")) == 1)
+              .filter("if(_upper, _overtook, _late)")
+              .select("session_id", "seq", "received_at", "_arrival", "_level", "_upper", F.expr(
+                  "shiftrightunsigned(shiftrightunsigned(_bits, _level), 1)").alias("_range")))
+    counted = earlier_count(halves, ["session_id", "_level", "_range"], "_arrival", "_upper",
+                            chunk_rows, "_n")
+    return (counted.filter("not _upper and _n > 0").groupBy("session_id", "seq", "received_at")
+            .agg(F.sum("_n").alias("n_overtaking")))
 
 
 # --- approximate summaries --------------------------------------------------

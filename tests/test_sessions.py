@@ -1,9 +1,11 @@
 """Replay-derived analytics against plain-Python computations."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from syllabus.plans import queries
 from tests import brute
@@ -191,10 +193,23 @@ def test_late_arrivals_with_tiny_chunks(spark, folder):
     from syllabus.operators.sessions import late_arrivals
     from tests.compare import duckdb_rows, spark_rows
     from syllabus.plans.reference_sql import LATE_ARRIVALS
-    got = spark_rows(late_arrivals(queries.actions(spark, folder), chunk_rows=5, count_chunk_rows=3))
+    got = spark_rows(late_arrivals(queries.actions(spark, folder), chunk_rows=5))
     assert got == duckdb_rows(folder, LATE_ARRIVALS)
 
 
+@pytest.mark.parametrize("chunk_rows", [50, 10**6])
+def test_late_arrivals_of_one_shuffled_session(spark, chunk_rows):
+    # Made up: sparse numbers on both sides of zero, many equal arrival times.
+    from syllabus.operators.sessions import late_arrivals
+    draw = random.Random(3)
+    numbers = draw.sample(range(-10**12, 10**12), 300) + list(range(300)) + [-2**63, 2**63 - 1]
+    arrived = {seq: draw.randrange(200) for seq in numbers}
+    rows = spark.createDataFrame([(1, *r) for r in arrived.items()], "session_id long, seq long, s long")
+    found = late_arrivals(rows.withColumn("received_at", F.timestamp_seconds("s")), chunk_rows)
+    want = {x: sum(y > x and arrived[y] < arrived[x] for y in arrived) for x in arrived}
+    assert {r.seq: r.n_overtaking for r in found.collect()} == {x: n for x, n in want.items() if n}
+
+
 def test_course_engagement(spark, folder, truth):
     courses, sessions, _, by_key = truth
     stats = {c["course_pos"]: [set(), 0, 0, 0, set()] for c in courses}
