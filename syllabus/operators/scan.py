@@ -119,46 +119,26 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, column: str,
                          F.coalesce("_local_prev", "_in_prev").alias(out_name))
 
 
-def later_minimum(df: DataFrame, keys: Sequence[str], order: str, column: str,
-                  chunk_rows: int = CHUNK_ROWS, name: str | None = None) -> DataFrame:
-    """Adds the minimum of ``column`` over rows of the same key with larger order.
+def extremes_around(df: DataFrame, keys: Sequence[str], order: str, column: str,
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds ``earlier_max`` and ``later_min`` of ``column``, over the other rows of the same key.
 
-    Scans backwards: a running minimum inside each chunk (ordered descending,
-    so the frame stays a cheap running frame) and the minimum of all later
-    chunks carried in from the chunk summaries.
+    Rows that tie on ``order`` may or may not count as earlier or later.
     """
-    out_name = name or f"{column}_later_min"
     chunked = with_chunks(materialize(df), keys, order, chunk_rows)
-    local_w = (Window.partitionBy(*keys, "_chunk").orderBy(F.col(order).desc())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = chunked.select("*", F.min(column).over(local_w).alias("_local_min"))
-    mins = chunked.groupBy(*keys, "_chunk").agg(F.min(column).alias("_chunk_min"))
-    carry_w = (Window.partitionBy(*keys).orderBy(F.col("_chunk").desc())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = mins.select(*keys, "_chunk", F.min("_chunk_min").over(carry_w).alias("_in_min"))
-    joined = local.join(carried, [*keys, "_chunk"], "left")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         F.least("_local_min", "_in_min").alias(out_name))
-
-
-def earlier_maximum(df: DataFrame, keys: Sequence[str], order: str, column: str,
-                    chunk_rows: int = CHUNK_ROWS, name: str | None = None) -> DataFrame:
-    """Adds the maximum of ``column`` over rows of the same key with smaller order.
-
-    Rows that tie on ``order`` may or may not count as earlier.
-    """
-    out_name = name or f"{column}_earlier_max"
-    chunked = with_chunks(materialize(df), keys, order, chunk_rows)
-    local_w = (Window.partitionBy(*keys, "_chunk").orderBy(order)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = chunked.select("*", F.max(column).over(local_w).alias("_local_max"))
-    maxes = chunked.groupBy(*keys, "_chunk").agg(F.max(column).alias("_chunk_max"))
-    carry_w = (Window.partitionBy(*keys).orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = maxes.select(*keys, "_chunk", F.max("_chunk_max").over(carry_w).alias("_in_max"))
-    joined = local.join(carried, [*keys, "_chunk"], "left")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         F.greatest("_local_max", "_in_max").alias(out_name))
+    before, after = (Window.partitionBy(*keys, "_chunk").orderBy(way).rowsBetween(
+        Window.unboundedPreceding, -1) for way in (F.asc(order), F.desc(order)))
+    local = chunked.select("*", F.max(column).over(before).alias("_max"),
+                           F.min(column).over(after).alias("_min"))
+    ends = chunked.groupBy(*keys, "_chunk").agg(
+        F.max(column).alias("_highest"), F.min(column).alias("_lowest"))
+    before, after = (Window.partitionBy(*keys).orderBy(way).rowsBetween(
+        Window.unboundedPreceding, -1) for way in (F.asc("_chunk"), F.desc("_chunk")))
+    carried = ends.select(*keys, "_chunk", F.max("_highest").over(before).alias("_in_max"),
+                          F.min("_lowest").over(after).alias("_in_min"))
+    return local.join(carried, [*keys, "_chunk"], "left").select(
+        *df.columns, F.greatest("_max", "_in_max").alias("earlier_max"),
+        F.least("_min", "_in_min").alias("later_min"))
 
 
 def next_value(df: DataFrame, keys: Sequence[str], order: str, column: str,
@@ -177,20 +157,25 @@ def earlier_count(df: DataFrame, keys: Sequence[str], order: str, flag: str,
                   chunk_rows: int = CHUNK_ROWS, name: str = "n_earlier") -> DataFrame:
     """Adds how many rows of the same key with a smaller order have ``flag`` set.
 
-    Rows that tie on ``order`` don't count each other.  Keys may be many and small, so only
-    those with several chunks have their chunks summed up.
+    Rows that tie on ``order`` don't count each other.  ``df`` is read more than once.  Keys
+    may be many and small, so only those with several chunks have their chunks summed up.
     """
-    rows = materialize(df)
-    big = materialize(chunk_bounds(rows, keys, order, chunk_rows))
+    big = materialize(chunk_bounds(df, keys, order, chunk_rows))
     marked = F.col(flag).cast("bigint")
-    chunked = rows.join(big, list(keys), "left").select(*df.columns, chunk_of(F.col(order)).alias("_chunk"))
+    if big.isEmpty():
+        chunked = df.withColumn("_chunk", F.lit(0).cast("bigint"))
+    else:
+        chunked = df.join(big, list(keys), "left").select(
+            *df.columns, chunk_of(F.col(order)).alias("_chunk"))
     local_w = (Window.partitionBy(*keys, "_chunk").orderBy(order)
                .rangeBetween(Window.unboundedPreceding, -1))
-    local = chunked.withColumn("_local_n", F.coalesce(F.sum(marked).over(local_w), F.lit(0)))
-    sums = (rows.join(big, list(keys)).groupBy(*keys, chunk_of(F.col(order)).alias("_chunk"))
+    local = chunked.withColumn(name, F.coalesce(F.sum(marked).over(local_w), F.lit(0)))
+    if big.isEmpty():
+        return local.drop("_chunk")
+    sums = (df.join(big, list(keys)).groupBy(*keys, chunk_of(F.col(order)).alias("_chunk"))
             .agg(F.sum(marked).alias("_n")))
     carry_w = (Window.partitionBy(*keys).orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
-    carried = materialize(sums.select(*keys, "_chunk", F.sum("_n").over(carry_w).alias("_in_n")))
+    carried = sums.select(*keys, "_chunk", F.sum("_n").over(carry_w).alias("_in_n"))
     return local.join(carried, [*keys, "_chunk"], "left").select(
-        *df.columns, (F.col("_local_n") + F.coalesce("_in_n", F.lit(0))).alias(name))
+        *df.columns, (F.col(name) + F.coalesce("_in_n", F.lit(0))).alias(name))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from syllabus.functions.colors import resolved_accent
 from syllabus.functions.text import assignment_matches, trim_term
 from syllabus.operators.replay import course_lookup, is_action
-from syllabus.operators.scan import (CHUNK_ROWS, earlier_count, earlier_maximum, later_minimum,
-                                     previous_value)
+from syllabus.operators.scan import CHUNK_ROWS, earlier_count, extremes_around, previous_value
 from syllabus.operators.summary import n_assignments
 from syllabus.schema import SEARCH, SELECT_COURSE
 from syllabus.session import materialize
@@ -294,19 +293,17 @@ def replay_visible_details(catalog: DataFrame, replay: DataFrame,
 def late_arrivals(actions: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Actions that arrived after a later action of the same session, and after how many.
 
-    Two skew-safe scans find the rows that were overtaken or overtook another; all others
+    A skew-safe scan finds the rows that were overtaken or overtook another; all others
     are done.  The overtaking pairs among them are counted as in a merge sort.  Ranges of
     ``seq`` are halved again and again, so any two rows are in different halves of exactly one
     range.  There, a row of the lower half counts those of the upper half that arrived
     before it.  Each row takes part once for each halving, whatever the pairs are.
     """
-    rows = materialize(actions.select(
-        "session_id", "seq", "received_at", F.unix_micros("received_at").alias("_arrival")))
-    flagged = later_minimum(rows, ["session_id"], "seq", "_arrival", chunk_rows, "_later_min")
-    flagged = earlier_maximum(flagged, ["session_id"], "seq", "_arrival", chunk_rows, "_earlier_max")
-    involved = flagged.select(
-        "*", (F.col("_later_min") < F.col("_arrival")).alias("_late"),
-        (F.col("_earlier_max") > F.col("_arrival")).alias("_overtook")).filter("_late or _overtook")
+    rows = actions.select(
+        "session_id", "seq", "received_at", F.unix_micros("received_at").alias("_arrival"))
+    involved = extremes_around(rows, ["session_id"], "seq", "_arrival", chunk_rows).select(
+        *rows.columns, (F.col("later_min") < F.col("_arrival")).alias("_late"),
+        (F.col("earlier_max") > F.col("_arrival")).alias("_overtook")).filter("_late or _overtook")
 
     # Numbers that differ first in bit k, counted from the lowest, share all bits above it.
     # Turning the sign bit makes the order of the bits that of the numbers.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from syllabus.operators.scan import (earlier_maximum, fill_forward, later_minimum,
+from syllabus.operators.scan import (earlier_count, extremes_around, fill_forward,
                                      previous_value, with_chunks)
 
 
@@ -52,11 +52,12 @@ def test_scans_equal_windows(rows, chunk_rows):
 
     desc = Window.partitionBy("k").orderBy(F.col("o").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    want = rows.select("k", "o", F.min("v").over(desc).alias("x"))
-    got = later_minimum(rows, ["k"], "o", "v", chunk_rows=chunk_rows, name="m")
-    assert _collect(got, ["k", "o", "m"]) == _collect(want, ["k", "o", "x"])
-
     asc = w.rowsBetween(Window.unboundedPreceding, -1)
-    want = rows.select("k", "o", F.max("v").over(asc).alias("x"))
-    got = earlier_maximum(rows, ["k"], "o", "v", chunk_rows=chunk_rows, name="m")
-    assert _collect(got, ["k", "o", "m"]) == _collect(want, ["k", "o", "x"])
+    want = rows.select("k", "o", F.max("v").over(asc).alias("x"), F.min("v").over(desc).alias("y"))
+    got = extremes_around(rows, ["k"], "o", "v", chunk_rows=chunk_rows)
+    assert _collect(got, ["k", "o", "earlier_max", "later_min"]) == _collect(want, ["k", "o", "x", "y"])
+
+    flagged = rows.withColumn("f", F.col("v") > 20)
+    want = flagged.select("k", "o", F.count(F.when(F.col("f"), 1)).over(asc).alias("x"))
+    got = earlier_count(flagged, ["k"], "o", "f", chunk_rows=chunk_rows, name="n")
+    assert _collect(got, ["k", "o", "n"]) == _collect(want, ["k", "o", "x"])
