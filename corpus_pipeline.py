@@ -21,10 +21,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.filter("doc_id = group_id").select("doc_id")
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near duplicates.
+
+    Texts without an id, and different texts with the same id, are documents of their own.
+    """
+    shared = Staging(spark, "shared-ids").save(
+        docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(
+            F.col("doc_id").alias("_id"), F.lit(True).alias("_shared")))
+    # Their keys are hashes above all usual ids, so a document with an id of its own is preferred.
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn(
+        "_key", F.when(F.col("_shared"), own).otherwise(F.col("doc_id")))
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = group_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
