@@ -15,6 +15,7 @@ The plan then says which of the pieces of a length go where, and one join places
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -46,6 +47,21 @@ KIND[list(WHITE_SPACE)] = 0
 KIND[65:91] = KIND[97:123] = 1
 
 
+# How a tokenizer must prepare texts for its tokens to follow from fragments: the steps
+# before and the pattern of the parts it keeps.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def splits_fragments(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer lower-cases texts and splits them by the rules above."""
+    rules = json.loads(tokenizer.to_str())
+    steps = (rules["normalizer"] or {}).get("normalizers", [])
+    split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+    return ([s["type"] for s in steps] == NORMALIZERS
+            and split.get("pattern") == {"Regex": PARTS} and rules["model"]["type"] == "BPE")
+
+
 class Fragments(Words):
     """Parts of words that a tokenizer splits apart anyway: letters, and what is no letter."""
 
@@ -69,6 +85,7 @@ class TokenCache:
 
     def __init__(self, path: str):
         self.full = Tokenizer.from_file(path)
+        self.by_fragment = splits_fragments(self.full)
         self.merges = self.full.model
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
         self.clear()
@@ -120,18 +137,18 @@ def _cut(path: str, capacity: int):
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for lo, hi, data, bounds in blocks(batch.column("text"), BLOCK_BYTES):
-                ids, ends = cache.tokens(data, bounds)
-                texts = {}
-                whole = data.tobytes()
-                if any(s.encode() in whole for s in cache.special):
+                plain, texts, whole = not cache.by_fragment, {}, data.tobytes()
+                if not plain:
+                    ids, ends = cache.tokens(data, bounds)
+                if plain or any(s.encode() in whole for s in cache.special):
                     for i in range(hi - lo):
                         text = whole[bounds[i]:bounds[i + 1]].decode()
-                        if any(s in text for s in cache.special):
+                        if plain or any(s in text for s in cache.special):
                             texts[i] = np.array([*cache.full.encode(
                                 text, add_special_tokens=False).ids, 0], np.uint32)
                 rows = []
                 for i in range(hi - lo):
-                    own = texts.get(i, ids[ends[i]:ends[i + 1]])
+                    own = texts[i] if i in texts else ids[ends[i]:ends[i + 1]]
                     for piece, start in enumerate(range(0, len(own), capacity)):
                         cut_ids = own[start:start + capacity]
                         size = len(cut_ids)

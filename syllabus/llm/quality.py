@@ -175,13 +175,17 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 60_000) -> Additiv
     def features_of(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(text_features(batch.column("text"))), pa.list_(pa.float32())),
-                 batch.column("label")], ["features", "label"])
+                [batch.column("doc_id"), batch.column("label"),
+                 pa.array(list(text_features(batch.column("text"))), pa.list_(pa.float32()))],
+                ["doc_id", "label", "features"])
 
-    # The picked rows are bounded by max_rows, so they can be sent to every task.
+    # The picked rows are bounded by max_rows, so they can be sent to every task.  However
+    # many documents share an id, one of them comes back.
     rows: pd.DataFrame = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-                          .select("text", "label")
-                          .mapInArrow(features_of, "features array<float>, label int").toPandas())
+                          .select("doc_id", "text", "label")
+                          .mapInArrow(features_of, "doc_id bigint, label int, features array<float>")
+                          .groupBy("doc_id", "label").agg(F.max("features").alias("features"))
+                          .toPandas().sort_values("doc_id"))
     features = np.array(rows["features"].tolist(), np.float32).reshape(-1, len(FEATURES))
     return fit(features, rows["label"].to_numpy(float))
 

@@ -19,8 +19,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """A fifth of all documents, by id, whose labels no model may see."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """A fifth of all documents, by id, whose labels no model may see; none without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.AdditiveModel:

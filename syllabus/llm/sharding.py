@@ -71,9 +71,12 @@ def balanced_shards(rows: DataFrame, links: DataFrame, shards: int = 8,
     ``rows`` has a column ``id``; ``links`` has pairs of ids that should share a shard, in
     columns ``a`` and ``b``.  Shards differ by one row at most; groups that are larger than
     a shard are spread over as few as rounds achieve.  Rows without ``id`` have no links,
-    and rows with the same ``id`` are placed one by one.
+    and rows with the same ``id`` are placed one by one.  Other columns are kept, but for
+    those named ``shard`` and ``slot``, which are replaced.
     """
     staging = Staging(rows.sparkSession, "shards")
+    others = [c for c in rows.columns if c.lower() not in ("id", "shard", "slot")]
+    rows = rows.select("id", F.struct(*[F.col(f"`{c}`") for c in others] or [F.lit(0)]).alias("row"))
     total = rows.count()
     sizes = [total // shards + (i < total % shards) for i in range(shards)]
     labels = propagate(links, shards, max(1, total // shards), rounds, staging)
@@ -95,4 +98,5 @@ def balanced_shards(rows: DataFrame, links: DataFrame, shards: int = 8,
     shift = F.array(*[F.lit(held.get(i, 0) - start).cast("bigint") for i, start in enumerate(starts)])
     filled = free.withColumn("shard", target).withColumn(
         "nth", F.col("nth") + F.get(shift, F.col("shard")))
-    return placed.filter("stays").unionByName(filled).drop("stays").withColumnRenamed("nth", "slot")
+    return placed.filter("stays").unionByName(filled).select(
+        "id", *[F.col("row")[c].alias(c) for c in others], "shard", F.col("nth").alias("slot"))
