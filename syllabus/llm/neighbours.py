@@ -131,15 +131,17 @@ def product(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found)
 
 
-def search(graph: DataFrame, base: DataFrame, queries: DataFrame, staging: Staging) -> DataFrame:
-    """The closest vectors (``b``, ``score``) that each query ``q``, an id of the graph, finds."""
+def search(graph: DataFrame, base: DataFrame, queries: DataFrame, staging: Staging,
+           width: int = WIDTH) -> DataFrame:
+    """The ``width`` closest vectors (``b``, ``score``) that each query ``q``, an id of the graph, finds.
+
+    Others are forgotten at once: places only get worse, so they would never be looked at.
+    """
     known = staging.save(graph.join(queries, graph.a == queries.q).select(
         "q", "b", F.col("score").cast("double").alias("score"), F.lit(False).alias("seen")))
     while True:
         order = Window.partitionBy("q").orderBy(F.desc("score"), "b")
-        ranked = known.withColumn("place", F.row_number().over(order))
-        fresh = ranked.filter(~F.col("seen") & (F.col("place") <= WIDTH))
-        look = staging.save(fresh.withColumn("turn", F.row_number().over(order))
+        look = staging.save(known.filter("not seen").withColumn("turn", F.row_number().over(order))
                             .filter(F.col("turn") <= STEP).select("q", "b"))
         if look.isEmpty():
             return known.select("q", "b", "score")
@@ -151,7 +153,8 @@ def search(graph: DataFrame, base: DataFrame, queries: DataFrame, staging: Stagi
                   .select("q", "b", product("unit", "own").alias("score"), F.lit(False).alias("seen")))
         looked = known.join(look.withColumn("now", F.lit(True)), ["q", "b"], "left").select(
             "q", "b", "score", (F.col("seen") | F.coalesce("now", F.lit(False))).alias("seen"))
-        following = staging.save(looked.unionByName(scored))
+        following = staging.save(looked.unionByName(scored).withColumn(
+            "place", F.row_number().over(order)).filter(F.col("place") <= width).drop("place"))
         staging.drop(known)
         known = following
 
@@ -180,7 +183,7 @@ def nearest_neighbours(vectors: DataFrame, chosen: Column, k: int = 5) -> DataFr
         F.col("vec_id").alias("query_id"), F.col("id").alias("q")))
 
     nodes = asked.select("q").distinct()
-    found = search(neighbour_graph(base, staging), base, nodes, staging)
+    found = search(neighbour_graph(base, staging), base, nodes, staging, max(WIDTH, k + 5))
     place = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "b"))
     near = (found.withColumn("place", place).filter(F.col("place") <= k + 5).select("q", "b")
             .unionByName(nodes.withColumn("b", F.col("q"))))

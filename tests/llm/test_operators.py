@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from syllabus.llm import embedding_duplicates, mixing, near_duplicates, packing, quality, repeats, sharding
 from syllabus.llm.embedding_duplicates import embedding_groups
 from syllabus.llm.licenses import file_licenses
-from syllabus.llm.neighbours import nearest_neighbours
+from syllabus.llm.neighbours import nearest_neighbours, search
 from syllabus.llm.revisits import canonical_url, resolve_revisits
+from syllabus.llm.staging import Staging
 
 DOCS = "doc_id bigint, text string, key string, row int"
 
@@ -199,6 +200,17 @@ def test_most_nearest_neighbours_are_found(vectors):
     assert hits >= 27 and len(found) == 30
 
 
+def test_a_search_keeps_only_the_closest(spark):
+    # Points on an arc, each linked to those beside it; the first one looks for others.
+    angles = np.arange(40) / 40
+    units = np.stack([np.cos(angles), np.sin(angles)], 1).astype(np.float32)
+    base = spark.createDataFrame([(i, u.tobytes()) for i, u in enumerate(units)], "id bigint, unit binary")
+    links = [(a, b, float(units[a] @ units[b])) for a in range(40) for b in (a - 2, a - 1, a + 1, a + 2) if 0 <= b < 40]
+    found = search(spark.createDataFrame(links, "a bigint, b bigint, score float"), base,
+                   spark.createDataFrame([(0,)], "q bigint"), Staging(spark, "arc"), width=6)
+    assert sorted(r.b for r in found.collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_vectors_of_each_size_are_compared_among_themselves(spark):
     # The first vector of the only batch has another size than most others.
     short, long = np.random.default_rng(6).standard_normal((2, 8))[:, :5], np.eye(8)[0] + 0.1 * np.eye(8)
