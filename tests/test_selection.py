@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from syllabus.operators import selection
 from syllabus.operators.selection import replay_selected
 
 SCHEMA = ("session_id long, seq long, note string, start_id string, is_set boolean, set_id string, "
@@ -40,6 +41,20 @@ def test_stretches_equal_a_fold(spark, stretch):
         key: value for _, own in made for key, value in own.items()}
 
 
+def test_only_long_sessions_are_reduced_first(spark, monkeypatch):
+    reduce = selection._outcomes
+
+    def only_first(batches):
+        for batch in batches:
+            assert set(batch["session_id"]) <= {1}
+            yield from reduce(iter([batch]))
+
+    monkeypatch.setattr(selection, "_outcomes", only_first)
+    (long, after_long), (short, after_short) = session(1, 90, 0.1, 5), session(2, 20, 0.1, 6)
+    found = replay_selected(spark.createDataFrame(long + short, SCHEMA), 30)
+    assert {(r.session_id, r.seq): (r.note, r.selected_id) for r in found.collect()} == after_long | after_short
+
+
 def test_searches_without_a_click_spread_over_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
