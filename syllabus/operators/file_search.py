@@ -91,8 +91,9 @@ def find_in_files(texts: DataFrame, needles: DataFrame, batch_terms: int = BATCH
     index = materialize(texts.mapInArrow(_file_grams, "path string, gram bigint").join(
         term_grams.select("gram").distinct(), "gram", "left_semi"))
     frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("_files"))
-    rarest = term_grams.join(frequency, "gram", "left").groupBy("needle").agg(
-        F.min_by("gram", F.coalesce("_files", F.lit(0))).alias("gram"))
+    # Written, so that Spark sees that it is the smaller side of the join below.
+    rarest = materialize(term_grams.join(frequency, "gram", "left").groupBy("needle").agg(
+        F.min_by("gram", F.coalesce("_files", F.lit(0))).alias("gram")))
     # Terms are dealt to so many batches that none holds many more than wanted.
     batches = needles.select(F.ceil(F.count(F.lit(1)) / batch_terms)).scalar()
     candidates = rarest.join(index, "gram").groupBy(
@@ -120,7 +121,9 @@ def unmet_searches_in_files(replay_with_actions: DataFrame, assignments: DataFra
     found = materialize(find_in_files(texts, unmet.select(F.lower("term").alias("needle")).distinct()))
     files = found.groupBy("needle").agg(F.count(F.lit(1)).alias("_files"))
     links = link_occurrences(assignments).select("path", "course_pos", "assignment_pos").distinct()
-    linked = found.join(links, "path").groupBy("needle").agg(
+    # Pairs repeat their values, so their file is far smaller than they are.  By its size
+    # Spark would broadcast them, so the join is merged.
+    linked = found.hint("merge").join(links, "path").groupBy("needle").agg(
         F.countDistinct("course_pos", "assignment_pos").alias("_assignments"))
     counts = files.join(linked, "needle", "left")
     return unmet.join(counts, F.lower("term") == F.col("needle"), "left").select(

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from syllabus.operators.file_search import unmet_searches_in_files
 from syllabus.plans import queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -53,3 +54,10 @@ def test_replay_uses_one_python_fold(spark, small_dir):
     plan = _plan(spark, queries.replay(spark, small_dir))
     assert plan.count("MapInPandas") == 1
     assert "BatchEvalPython" not in plan
+
+
+def test_pairs_of_files_and_terms_are_not_broadcast(spark, small_dir):
+    # Their files are small, but not they themselves.
+    found = unmet_searches_in_files(queries.replay(spark, small_dir, keep_actions=True),
+                                    queries.assignment_rows(spark, small_dir), queries.contents(spark, small_dir))
+    assert not re.search(r"BroadcastHashJoin \[path", _plan(spark, found))
