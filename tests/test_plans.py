@@ -5,6 +5,7 @@ import re
 import pytest
 
 from syllabus.operators.file_search import unmet_searches_in_files
+from syllabus.operators.sessions import late_arrivals
 from syllabus.plans import queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -61,3 +62,13 @@ def test_pairs_of_files_and_terms_are_not_broadcast(spark, small_dir):
     found = unmet_searches_in_files(queries.replay(spark, small_dir, keep_actions=True),
                                     queries.assignment_rows(spark, small_dir), queries.contents(spark, small_dir))
     assert not re.search(r"BroadcastHashJoin \[path", _plan(spark, found))
+
+
+def test_late_arrivals_of_a_session_are_counted_in_many_tasks(spark, small_dir):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(spark, late_arrivals(queries.actions(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert re.search(r"hashpartitioning\(session_id#\d+L, _level", plan)
