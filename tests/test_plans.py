@@ -5,7 +5,7 @@ import re
 import pytest
 
 from syllabus.operators.file_search import unmet_searches_in_files
-from syllabus.operators.sessions import late_arrivals
+from syllabus.operators.sessions import late_arrivals, search_term_matches_by_course
 from syllabus.plans import queries
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -72,3 +72,10 @@ def test_late_arrivals_of_a_session_are_counted_in_many_tasks(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     assert re.search(r"hashpartitioning\(session_id#\d+L, _level", plan)
+
+
+def test_search_terms_reach_an_assignment_together(spark, small_dir):
+    # One row per assignment meets its texts, not one for each term it may hold.
+    catalog, rows = queries.valid_catalog(spark, small_dir), queries.assignment_rows(spark, small_dir)
+    plan = _plan(spark, search_term_matches_by_course(catalog, rows, queries.actions(spark, small_dir)))
+    assert "collect_list(term" in plan
