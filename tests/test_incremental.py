@@ -5,11 +5,13 @@ import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from syllabus.sources.catalog import read_catalog, valid_courses
 from syllabus.sources.interactions import read_interactions
 from syllabus.streaming import jobs
+from syllabus.streaming.session_log import SessionLog
 from tests import brute
 
 
@@ -61,3 +63,41 @@ def test_pieces_and_a_stop_equal_full_replay(spark, odd_dir, places, monkeypatch
     batches = spark.read.parquet(out).groupBy("batch").count()
     assert {r.batch for r in batches.collect()} == {0, 1, 2}
     assert jobs.replayed(spark, out).count() == len(expected)
+
+
+class _State:
+    """A plain stand-in for Spark's keyed state that counts what is written."""
+
+    def __init__(self):
+        self.value, self.map, self.writes = None, {}, 0
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def containsKey(self, key):
+        return key in self.map
+
+    def getValue(self, key):
+        return self.map[key]
+
+    def updateValue(self, key, value):
+        self.map[key], self.writes = value, self.writes + 1
+
+
+@pytest.mark.parametrize("size, stretches", [(30, 1), (1000, 5)])
+def test_short_sessions_are_one_stretch(size, stretches):
+    log = SessionLog()
+    log.firsts, log.stretches = _State(), _State()
+    rows = [Row(seq=i, action="select_course" if i % 5 == 0 else "search", arg="x") for i in range(size)]
+    passed = list(log.handleInputRows((1,), iter(rows), None))
+    assert [r.seq for r in passed] == list(range(size))
+    assert log.stretches.writes == len(log.firsts.value[0]) == stretches
+    # A late action passes on its own stretch only.
+    late = list(log.handleInputRows((1,), iter([Row(seq=size, action="search", arg="y")]), None))
+    assert late[-1].seq == size and len(late) <= 201
