@@ -28,3 +28,11 @@ def test_replay_does_not_depend_on_chunking(spark, odd_dir):
     # Small chunks cut every busy session into many pieces.
     expected = brute.replay(brute.load_courses(odd_dir), brute.load_actions(odd_dir))
     assert _spark_replay(spark, odd_dir, chunk_rows=7) == expected
+
+
+def test_delivered_copies_count_once(spark, odd_dir):
+    cat = valid_courses(read_catalog(spark, f"{odd_dir}/courses.parquet"))
+    log = read_interactions(spark, f"{odd_dir}/interactions.parquet")
+    rows = replay_selection(cat, log.unionAll(log), chunk_rows=50).select(*REPLAY_COLUMNS).collect()
+    expected = brute.replay(brute.load_courses(odd_dir), brute.load_actions(odd_dir))
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
