@@ -21,9 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from syllabus.schema import FILE_BLOBS_DDL, INTERACTIONS_DDL, KNOWN_ACTIONS, SEARCH
 from syllabus.functions.text import trim_term
 from syllabus.operators.replay import REPLAY_COLUMNS, replay_selection
-from syllabus.operators.sessions import final_states
 from syllabus.session import materialize
 from syllabus.sources.contents import decode_text
+from syllabus.streaming.changes import changed_rows
 from syllabus.streaming.results import newest, write_batch
 from syllabus.streaming.session_log import changed_stretches
 
@@ -98,28 +98,41 @@ def contents_stream(stream: DataFrame, output: str, checkpoint: str,
 
 
 def replay_stream(catalog: DataFrame, stream: DataFrame, output: str, checkpoint: str,
-                  available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                  available_now: bool = True, interval: str | None = None,
+                  keyed_state: bool = False) -> StreamingQuery:
     """Replay sessions as their actions arrive, in any order and any number of times.
 
-    Spark's keyed state holds each session's actions; a batch replays the stretches
-    between course clicks that have new ones, and ``output`` gains their states.  Read
-    the table with :func:`replayed`, and each session's current state with
-    :func:`session_states`.
+    A batch replays the stretches between course clicks that have new actions, and ``output``
+    gains their states.  Read the table with :func:`replayed`, and each session's current
+    state with :func:`session_states`.
+
+    ``output`` holds the actions too, and a batch finds earlier ones of its sessions there.
+    That looks at the session of every stored row, which is fast for large batches.  With
+    ``keyed_state``, Spark's state keeps the actions instead: a batch then costs more for each
+    of its sessions, but nothing for all others, which suits small and frequent batches.
+    A stream keeps to the way it was started with.
     """
     def replay(batch: DataFrame, batch_id: int) -> None:
         # Written once: the replay reads its input several times, the state moves on once.
-        write_batch(replay_selection(catalog, materialize(batch)), output, batch_id)
-
-    writer = (changed_stretches(stream).writeStream.outputMode("update").foreachBatch(replay)
-              .option("checkpointLocation", checkpoint))
+        rows = materialize(batch)
+        if batch_id and not keyed_state:
+            stored = batch.sparkSession.read.parquet(output).filter(F.col("batch") < batch_id)
+            rows = materialize(changed_rows(rows, stored))
+        write_batch(replay_selection(catalog, rows, keep_actions=True), output, batch_id)
+
+    actions = stream.select("session_id", "seq", "action", "arg")
+    writer = ((changed_stretches(actions) if keyed_state else actions).writeStream.outputMode("update")
+              .foreachBatch(replay).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
 def replayed(spark: SparkSession, output: str) -> DataFrame:
     """The state after every action that a replay stream has seen."""
-    return newest(spark, output, ["session_id", "seq"]).select(*REPLAY_COLUMNS)
+    return newest(spark, output, ["session_id", "seq"], REPLAY_COLUMNS[2:]).select(*REPLAY_COLUMNS)
 
 
 def session_states(spark: SparkSession, output: str) -> DataFrame:
     """One row per session: its last action and the state after it."""
-    return final_states(replayed(spark, output)).withColumnRenamed("seq", "last_seq")
+    last = spark.read.parquet(output).groupBy("session_id").agg(F.max_by(
+        F.struct(F.col("seq").alias("last_seq"), *REPLAY_COLUMNS[2:]), F.struct("seq", "batch")).alias("_row"))
+    return last.select("session_id", "_row.*")

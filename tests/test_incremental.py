@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from syllabus.sources.catalog import read_catalog, valid_courses
 from syllabus.sources.interactions import read_interactions
 from syllabus.streaming import jobs
+from syllabus.streaming.changes import changed_rows
 from syllabus.streaming.session_log import SessionLog
 from tests import brute
 
@@ -21,13 +22,15 @@ def places(spark):
     return [os.path.join(root, x) for x in ("landing", "results", "progress")]
 
 
-def test_pieces_and_a_stop_equal_full_replay(spark, odd_dir, places, monkeypatch):
+@pytest.mark.parametrize("keyed_state", [False, True])
+def test_pieces_and_a_stop_equal_full_replay(spark, odd_dir, places, monkeypatch, keyed_state):
     source, out, progress = places
     catalog = valid_courses(read_catalog(spark, f"{odd_dir}/courses.parquet"))
     raw = read_interactions(spark, f"{odd_dir}/interactions.parquet")
     piece = F.pmod(F.xxhash64("session_id", "seq", F.lit("split")), F.lit(3))
     run = lambda: jobs.replay_stream(
-        catalog, jobs.read_action_stream(spark, source), out, progress).awaitTermination()
+        catalog, jobs.read_action_stream(spark, source), out, progress,
+        keyed_state=keyed_state).awaitTermination()
     # Newest piece first, so most sessions get rows below already applied ones.
     raw.filter(piece == 2).write.mode("append").parquet(source)
     run()
@@ -65,6 +68,17 @@ def test_pieces_and_a_stop_equal_full_replay(spark, odd_dir, places, monkeypatch
     assert jobs.replayed(spark, out).count() == len(expected)
 
 
+def test_only_the_stretch_of_a_new_action_is_replayed(spark):
+    # Made-up sessions with a course click at every tenth action.
+    def log(*keys):
+        return spark.createDataFrame(
+            [(s, q, "search" if q % 10 else "select_course", "x") for s, q in keys],
+            "session_id long, seq long, action string, arg string")
+    stored = log(*[(s, q) for s in (1, 2, 3) for q in range(100) if q != 25])
+    found = changed_rows(log((1, 25), (2, 7), (4, 1)), stored).collect()
+    assert sorted((r.session_id, r.seq) for r in found) == [(1, q) for q in range(20, 30)] + [(4, 1)]
+
+
 class _State:
     """A plain stand-in for Spark's keyed state that counts what is written."""
 
