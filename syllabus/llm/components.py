@@ -13,17 +13,20 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b``; ids without a link are not returned.  Each
     round links every id's larger neighbours to its smallest neighbour, then every id
-    and its smaller neighbours to the smallest of them, until nothing changes.  Chains
+    and its smaller neighbours to the smallest of them, until only stars are left.  Chains
     shorten by a constant factor in each round, and no id's neighbours are gathered in
     one place: only their minimum is computed and joined back.
     """
-    def mark(table: DataFrame):
-        return table.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+    def only_stars(table: DataFrame) -> bool:
+        """Whether every id is a centre or has a link to one centre and no other."""
+        ends = table.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            table.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter(
+            "up > 1 or up = 1 and down = 1").isEmpty()
 
     edges = staging.save(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .filter("a <> b").distinct())
-    before = mark(edges)
-    while before[0]:
+    while not only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select(
             "a", F.least("a", "m").alias("m"))
@@ -37,9 +40,6 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
             .filter("a <> b").distinct())
         staging.drop(large)
         staging.drop(edges)
-        edges, after = small, mark(small)
-        if after == before:
-            break
-        before = after
+        edges = small
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
