@@ -11,7 +11,8 @@ needs the exact Jaccard similarity of the two shingle sets to reach the threshol
 
 A bucket of texts that share a band is never expanded into pairs.  All its members are
 compared with its leader, which then leaves; this repeats with more leaders at a time,
-until no two members that are left could be linked and not be in one group yet.
+until no two members that are left could be linked and not be in one group yet.  Groups are
+only roughly known until then, from the latest links; all links are followed once, at the end.
 
 What could be linked follows from the shingles that a text has to itself, since they count
 against every partner.  A family of copies that were each edited a little too much has no
@@ -139,16 +140,17 @@ def _shingle_sets(batches):
             order = np.argsort(row, kind="stable")
             edge = np.searchsorted(row[order], np.arange(hi - lo + 1))
             yield pa.RecordBatch.from_arrays([ids[lo:hi], pa.ListArray.from_arrays(
-                pa.array(edge, pa.int32()), pa.array(found[order].view(np.int64)))],
-                ["id", "shingles"])
+                pa.array(edge, pa.int32()), pa.array(found[order].view(np.int64))),
+                batch.column("bands")[lo:hi]], ["id", "shingles", "bands"])
 
 
 def own_shingles(sets: DataFrame) -> DataFrame:
-    """For each set its ``size`` and how many ``own`` shingles are in no other set."""
+    """For each set its ``bands``, its ``size`` and how many ``own`` shingles are in no other set."""
     own = (sets.select("id", F.explode("shingles").alias("shingle"))
            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
            .filter("n = 1").groupBy("id").agg(F.count("*").alias("own")))
-    return sets.select("id", F.size("shingles").alias("size")).join(own, "id", "left").fillna(0, ["own"])
+    return sets.select("id", "bands", F.size("shingles").alias("size")).join(
+        own, "id", "left").fillna(0, ["own"])
 
 
 def may_link(threshold: float) -> Column:
@@ -178,14 +180,16 @@ def sketches_agree(threshold: float) -> Column:
 def open_members(rest: DataFrame, threshold: float) -> DataFrame:
     """Members that may still have a link to another group in their bucket.
 
+    ``crowd`` is set to the most members that the bucket may have left.
     Of two texts, let ``r`` and ``s`` be their shares of own shingles, ``r`` the smaller.
     Their similarity is at most ``(1 - r) / (1 + s)``, and at most ``1 - s``.
     """
     share = F.try_divide("own", "size")
-    rest = rest.filter(1 - share >= threshold)
+    rest = rest.drop("crowd").filter(1 - share >= threshold)
     buckets = rest.groupBy("band").agg(
-        F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.min(share).alias("least"))
-    return (rest.join(buckets.filter("lo < hi").select("band", "least"), "band")
+        F.min("group_id").alias("lo"), F.max("group_id").alias("hi"), F.min(share).alias("least"),
+        F.count("*").alias("crowd"))
+    return (rest.join(buckets.filter("lo < hi").select("band", "least", "crowd"), "band")
             .filter(1 - F.col("least") >= threshold * (1 + share)).drop("least"))
 
 
@@ -203,7 +207,8 @@ def leader_pairs(rest: DataFrame, condition: Column) -> DataFrame:
             .filter("group_id <> lead.group_id").filter(condition)
             .filter("id < lead.id or not arrays_overlap(lead.bands, led)")
             .filter("band = array_min(array_intersect(bands, lead.led))")
-            .select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b")))
+            .select(F.col("id").alias("a"), F.col("lead.id").alias("b"),
+                    F.col("group_id").alias("a_group"), F.col("lead.group_id").alias("b_group")))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -217,7 +222,19 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return (pairs.join(sets.selectExpr("id as a", "shingles as left"), "a")
             .join(sets.selectExpr("id as b", "shingles as right"), "b")
             .filter(common >= threshold * (F.size("left") + F.size("right") - common))
-            .select("a", "b"))
+            .select(pairs.columns))
+
+
+def joined_groups(links: DataFrame) -> DataFrame:
+    """For each linked group (``a_group``, ``b_group``) the smallest within two links.
+
+    Groups with the same ``joined`` are connected.  Connected ones may still differ, which
+    only means that some of their members are compared in vain.
+    """
+    ends = links.select("a_group", "b_group").union(links.select("b_group", "a_group")).distinct()
+    nearest = ends.groupBy("a_group").agg(F.min(F.least("a_group", "b_group")).alias("joined"))
+    return ends.join(nearest.withColumnRenamed("a_group", "b_group"), "b_group").groupBy(
+        F.col("a_group").alias("group_id")).agg(F.min("joined").alias("joined"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -242,36 +259,37 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     buckets = equal.select("id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    buckets = staging.save(buckets.join(shared.filter("lo < hi").select("band"), "band"))
+    candidates = buckets.join(shared.filter("lo < hi").select("band"), "band").groupBy("id").agg(
+        F.collect_set("band").alias("bands"))
     sets = staging.save(texts.withColumnRenamed("doc_id", "id")
-                        .join(buckets.select("id").distinct(), "id").dropDuplicates(["id"])
-                        .mapInArrow(_shingle_sets, "id bigint, shingles array<bigint>"))
+                        .join(candidates, "id").dropDuplicates(["id"])
+                        .mapInArrow(_shingle_sets, "id bigint, shingles array<bigint>, bands array<bigint>"))
     rest = staging.save(open_members(
-        buckets.join(own_shingles(sets), "id").withColumn("group_id", F.col("id")), threshold)
+        own_shingles(sets).select("id", F.explode("bands").alias("band"), "size", "own")
+        .withColumn("group_id", F.col("id")), threshold)
         .join(equal.select("id", "marks"), "id"))
-    staging.drop(buckets)
 
-    links, groups, leaders = members.selectExpr("doc_id as a", "id as b"), None, 1
+    links, leaders = members.selectExpr("doc_id as a", "id as b"), 1
     while not rest.isEmpty():
         written = rest
-        # Members are dealt to as many seats as there may be leaders.  The one with the
-        # smallest share of own shingles leads, as it is the likeliest to have links.
-        seats = rest.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(leaders)).alias("seat")).agg(
+        # Members are dealt to as many seats as there may be leaders.  The one with the smallest
+        # share of own shingles leads, as it is the likeliest to have links.  Where seats would
+        # have two members at most on average, all lead: that makes as many pairs, but no more rounds.
+        seat = F.when(F.col("crowd") <= 2 * leaders, F.col("id")).otherwise(
+            F.pmod(F.xxhash64("id"), F.lit(leaders)))
+        seats = rest.groupBy("band", seat.alias("seat")).agg(
             F.min_by("id", F.struct(F.try_divide("own", "size"), "id")).alias("id"))
         rest = rest.join(seats.select("band", "id", F.lit(True).alias("leads")), ["band", "id"], "left")
         pairs = staging.save(leader_pairs(rest, may_link(threshold) & sketches_agree(threshold)))
         similar = staging.save(similar_pairs(pairs, sets, threshold))
         left = rest.filter("leads is null").drop("leads")
         if not similar.isEmpty():
-            groups = connected_components(links.unionByName(similar), staging)
-            # Groups replace the links that made them, so later rounds have short ways to go.
-            links = groups.selectExpr("id as a", "component as b")
-            left = left.join(groups, "id", "left").withColumn(
-                "group_id", F.coalesce("component", "id")).drop("component")
+            links = links.unionByName(similar.select("a", "b"))
+            left = left.join(joined_groups(similar), "group_id", "left").withColumn(
+                "group_id", F.coalesce("joined", "group_id")).drop("joined")
         following = staging.save(open_members(left, threshold))
         staging.drop(written)
         rest, leaders = following, leaders * MORE_LEADERS
-    if groups is None:
-        groups = connected_components(links, staging)
+    groups = connected_components(links, staging)
     return (docs.select("doc_id").distinct().join(groups, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("group_id")))

@@ -93,6 +93,24 @@ def test_families_of_edited_copies_are_grouped_by_their_links(spark):
     assert 1 < len(set(group)) < 60
 
 
+def test_links_of_all_rounds_are_followed_once(spark, monkeypatch):
+    # Neighbours in this chain are linked, others are not, so that groups grow round by round.
+    base, rows, followed = words(9, 400), [], []
+    for i in range(40):
+        rows.append((i, " ".join(f"new{j}" if j < 10 * i else w for j, w in enumerate(base))))
+    follow = near_duplicates.connected_components
+    monkeypatch.setattr(near_duplicates, "connected_components",
+                        lambda links, staging: followed.append(1) or follow(links, staging))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.group_id for r in found.collect()} == {0} and len(followed) == 1
+
+
+def test_joined_groups_are_connected(spark):
+    links = spark.createDataFrame([(5, 9), (9, 7), (7, 3), (20, 21)], "a_group long, b_group long")
+    found = {r.group_id: r.joined for r in near_duplicates.joined_groups(links).collect()}
+    assert found == {3: 3, 7: 3, 9: 3, 5: 5, 20: 20, 21: 20}
+
+
 def test_sequences_hold_every_token_once(docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
