@@ -76,7 +76,7 @@ def search_term_counts_stream(stream: DataFrame, output: str, checkpoint: str,
 
     The aggregation state holds one running count per term; in update mode a
     micro-batch emits only the terms whose count changed, and ``output`` gains those
-    rows.  Read the counts with ``newest(spark, output, ["term"])``.
+    rows.  Read the counts with ``newest(spark.read.parquet(output), ["term"])``.
     """
     searches = (dedupe_stream(stream)
                 .filter((F.col("action") == F.lit(SEARCH)) & F.col("arg").isNotNull())
@@ -113,11 +113,13 @@ def replay_stream(catalog: DataFrame, stream: DataFrame, output: str, checkpoint
     A stream keeps to the way it was started with.
     """
     def replay(batch: DataFrame, batch_id: int) -> None:
-        # Written once: the replay reads its input several times, the state moves on once.
-        rows = materialize(batch)
-        if batch_id and not keyed_state:
+        rows = batch
+        if keyed_state:
+            # Written once: the replay reads its input several times, the state moves on once.
+            rows = materialize(batch)
+        elif batch_id:
             stored = batch.sparkSession.read.parquet(output).filter(F.col("batch") < batch_id)
-            rows = materialize(changed_rows(rows, stored))
+            rows = materialize(changed_rows(batch, stored))
         write_batch(replay_selection(catalog, rows, keep_actions=True), output, batch_id)
 
     actions = stream.select("session_id", "seq", "action", "arg")
@@ -128,7 +130,13 @@ def replay_stream(catalog: DataFrame, stream: DataFrame, output: str, checkpoint
 
 def replayed(spark: SparkSession, output: str) -> DataFrame:
     """The state after every action that a replay stream has seen."""
-    return newest(spark, output, ["session_id", "seq"], REPLAY_COLUMNS[2:]).select(*REPLAY_COLUMNS)
+    stored = spark.read.parquet(output)
+    # Only sessions that several batches replayed can have more than one state for an action.
+    again = materialize(stored.groupBy("session_id").agg(F.min("batch").alias("_low"), F.max("batch").alias("_high"))
+                        .filter("_low < _high").select("session_id"))
+    once = stored.join(again, "session_id", "left_anti").select(*REPLAY_COLUMNS)
+    latest = newest(stored.join(again, "session_id", "left_semi"), ["session_id", "seq"], REPLAY_COLUMNS[2:])
+    return once.unionByName(latest.select(*REPLAY_COLUMNS))
 
 
 def session_states(spark: SparkSession, output: str) -> DataFrame:

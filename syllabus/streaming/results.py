@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,10 +17,8 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def newest(spark: SparkSession, path: str, keys: Sequence[str],
-           columns: Sequence[str] | None = None) -> DataFrame:
-    """The row of the latest batch for each key, with all other columns or those given."""
-    stored = spark.read.parquet(path)
+def newest(stored: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The stored row of the latest batch for each key, with all other columns or those given."""
     others = columns or [c for c in stored.columns if c not in (*keys, "batch")]
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
     return latest.select(*keys, "_row.*")

@@ -79,6 +79,20 @@ def test_only_the_stretch_of_a_new_action_is_replayed(spark):
     assert sorted((r.session_id, r.seq) for r in found) == [(1, q) for q in range(20, 30)] + [(4, 1)]
 
 
+def test_stored_actions_are_read_once(spark):
+    # Made-up sessions, of which only the first goes on.
+    stored = spark.range(1000).selectExpr("id % 50 as session_id", "id as seq", "'search' as action", "'x' as arg")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    new = spark.createDataFrame([(0, 2000, "search", "y")], stored.schema)
+    assert changed_rows(new, stored.mapInArrow(counted, stored.schema)).count() == 21
+    assert read.value == 1000
+
+
 class _State:
     """A plain stand-in for Spark's keyed state that counts what is written."""
 
